@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from civicsift.functions import porter2
@@ -36,7 +37,7 @@ from civicsift.functions.tokenize import content_tokens, is_alpha
 cloudpickle.register_pickle_by_value(porter2)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def stem_words(words: pd.Series) -> pd.Series:
     """Porter2 stem of each (lower-case) word."""
     stem_one = porter2.stem
