@@ -56,6 +56,21 @@ def nullify_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return df.withColumns({c: null_if_missing(c) for c in cols}) if cols else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    A small extract stored as one file with one row group is read by a single
+    task, and every projection fused into the scan (token mapping, trimming,
+    date parsing, tokenizing) would run on one core.  Such a scan is
+    redistributed round-robin over the default parallelism; a large input,
+    which already has many splits, is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_extract(
     spark: SparkSession,
     folder: str,
@@ -65,13 +80,15 @@ def read_extract(
     fmt: str = "parquet",
     tokens_as_null: bool = True,
     with_order: bool = False,
+    parallel: bool = True,
 ) -> DataFrame:
     """Read extract ``name`` from ``folder``.
 
     ``tokens_as_null`` maps missing-value tokens to NULL in string columns, as
     a loader does.  ``with_order`` adds :data:`SRC_FILE` and :data:`SRC_ROW`,
     the input position of each row (Parquet only), which define "input order"
-    independently of how the scan is split.
+    independently of how the scan is split.  ``parallel`` spreads a scan with
+    too few splits over all cores (see :func:`spread`).
     """
     schema = schema or RAW_SCHEMAS.get(name)
     path = extract_path(folder, name, fmt)
@@ -99,6 +116,8 @@ def read_extract(
             F.col("_metadata.file_path").alias(SRC_FILE),
             F.col("_metadata.row_index").alias(SRC_ROW),
         )
+    if parallel:
+        df = spread(df)
     if tokens_as_null:
         df = nullify_tokens(df, [f.name for f in (schema or df.schema).fields
                                  if isinstance(f.dataType, T.StringType)])
