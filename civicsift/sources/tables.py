@@ -20,6 +20,10 @@ from civicsift.schemas import RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
 
+# Marks a quoted empty field while reading CSV, so it can be told apart from
+# an empty (NULL) field and turned back into the empty string.
+_EMPTY_MARK = "\ue000"
+
 # Hidden columns that carry input order: source file path and row position in it.
 SRC_FILE = "_src_file"
 SRC_ROW = "_src_row"
@@ -139,7 +143,8 @@ def read_csv(
     12.  ``multiline`` allows line breaks inside quoted fields; it keeps each
     file in one task, so turn it off for very large files without them.
     Missing-value tokens are mapped to NULL by the caller (see
-    :func:`read_extract`); the empty field, written for NULL, reads as NULL.
+    :func:`read_extract`); an empty field reads as NULL and a quoted empty
+    field (``""``) as the empty string.
     """
     raw = (
         spark.read.option("header", True)
@@ -148,8 +153,13 @@ def read_csv(
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    raw = raw.select(*[
+        F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+        for c in raw.columns
+    ])
     if schema is None:
         return raw
     header = {c.lower(): c for c in raw.columns}
