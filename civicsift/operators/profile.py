@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicsift.functions.text import email_domain, is_missing
+from civicsift.operators.ids import dense_index
 from civicsift.sources.tables import SRC_FILE, SRC_ROW
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -110,17 +111,62 @@ def _numeric_stats(df: DataFrame, cols: list[str], quartiles) -> DataFrame:
     return stats.select(stack.alias("r")).select("r.*")
 
 
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probs: tuple[float, ...] = (0.25, 0.5, 0.75)
+) -> DataFrame:
+    """Exact quantiles by linear interpolation at position p(n-1), 0-based.
+
+    Returns (column_name, p, value).  The values of all columns are unpivoted
+    and numbered in ascending order with a range-partitioned index (a random
+    tie-breaker spreads a very frequent value over several partitions), so no
+    task holds more than one partition of values; then only the rows at the
+    neighbouring ranks of each position are picked.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_ci"), _q(c).cast("double").alias("v"))
+        for i, c in enumerate(columns)
+    ])).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    ranked = dense_index(pairs.withColumn("_tie", F.rand(17)), ["_ci", "v", "_tie"],
+                         id_col="_g", start=0)
+    starts = ranked.groupBy("_ci").agg(F.min("_g").alias("_start"),
+                                       F.count(F.lit(1)).alias("_n"))
+    pos = [(p, F.lit(p) * (F.col("_n") - 1)) for p in probs]
+    targets = starts.select("_ci", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("p"), F.lit(side).alias("side"),
+                 (F.col("_start") + fn(x)).cast("bigint").alias("_g"),
+                 (x - F.floor(x)).alias("frac"))
+        for p, x in pos for side, fn in (("lo", F.floor), ("hi", F.ceil))
+    ])).alias("t")).select("_ci", "t.*")
+    # At most (columns x probs x 2) target rows: a bounded broadcast.
+    picked = ranked.join(F.broadcast(targets), ["_ci", "_g"])
+    per_p = picked.groupBy("_ci", "p").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"),
+        F.max("frac").alias("frac"),
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_ci int, column_name string")
+    return per_p.join(F.broadcast(names), "_ci").select(
+        "column_name", "p",
+        F.when(F.col("frac") == 0, F.col("v_lo"))
+        .otherwise((1 - F.col("frac")) * F.col("v_lo") + F.col("frac") * F.col("v_hi"))
+        .alias("value"),
+    )
+
+
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per numeric column.
 
-    Quartiles use linear interpolation at position p(n-1); ``percentile``
-    keeps each distinct value with its count, so its memory grows with the
-    number of distinct values - see :func:`numeric_summary_approx` for very
-    large columns.
+    Quartiles are exact (:func:`exact_quantiles`, one range shuffle of the
+    values); :func:`numeric_summary_approx` trades exactness for a single pass.
     """
     cols = columns or numeric_columns(df)
-    return _numeric_stats(
-        df, cols, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    moments = _numeric_stats(df, cols, lambda x: F.array(*[F.lit(None).cast("double")] * 3))
+    quart = exact_quantiles(df, cols).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+          for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    )
+    return moments.drop("q25", "q50", "q75").join(quart, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 
