@@ -175,10 +175,12 @@ def postings_lookup(postings: DataFrame, flat: DataFrame, query: str) -> DataFra
     q = query_lexemes(flat.sparkSession, query)
     if not q:
         return flat.where(F.lit(False))
+    # Postings hold each (lexeme, contact) once, so counting rows counts
+    # distinct lexemes with a single partial aggregation.
     candidates = (
         postings.where(F.col("lexeme").isin(q))
         .groupBy("contact_id")
-        .agg(F.count_distinct("lexeme").alias("_hits"))
+        .agg(F.count(F.lit(1)).alias("_hits"))
         .where(F.col("_hits") == len(q))
         .select("contact_id")
     )
