@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.operators import aggregates, clean, fulltext, integrity, joins, mappings
-from civicsift.operators import profile, search
+from civicsift.operators import profile, reports, search
 from civicsift.plans import adhoc, refresh
 from civicsift.plans.flatten import flat_search_table as build_flat
 from civicsift.plans.flatten import wide_contact_table as build_wide
@@ -166,6 +166,17 @@ def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     return adhoc.run_sql(spark, tables, adhoc.CONTACTS_PER_STATE_SQL, {"min_population": 1000})
 
 
+def crm_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities, contacts and CRM-covered contacts per state."""
+    t = cleaned(spark, folder)
+    return reports.crm_coverage_by_state(t["contacts"], t["entities"], t["customera"], t["customerb"])
+
+
+def shared_email_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Email addresses that appear on more than one cleaned contact."""
+    return reports.shared_email_addresses(cleaned(spark, folder)["contacts"])
+
+
 def stream_contacts_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the contact extract as a stream; return the stored cleaned contacts."""
     root = work_folder(spark, "stream")

@@ -50,6 +50,8 @@ CASES = {
     "population_histogram": jobs_sql.POPULATION_HISTOGRAM_SQL,
     "population_density": jobs_sql.POPULATION_DENSITY_SQL,
     "join_preview": jobs_sql.JOIN_PREVIEW_SQL,
+    "crm_coverage_by_state": jobs_sql.CRM_COVERAGE_BY_STATE_SQL,
+    "shared_email_addresses": jobs_sql.SHARED_EMAIL_ADDRESSES_SQL,
 }
 
 
