@@ -18,6 +18,7 @@ from civicsift.operators import profile, reports, search
 from civicsift.plans import adhoc, refresh
 from civicsift.plans.flatten import flat_search_table as build_flat
 from civicsift.plans.flatten import wide_contact_table as build_wide
+from civicsift.functions.text import WHITESPACE
 from civicsift.schemas import FLAT_COLUMNS
 from civicsift.session import work_folder
 from civicsift.sources.store import TableStore
@@ -292,8 +293,9 @@ def postings_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def fulltext_email_match(spark: SparkSession, folder: str) -> DataFrame:
     """Full-text search for the smallest single email address in the flat table."""
     f = flat(spark, folder)
+    blank_or_separator = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + ",;]"
     single = f.where(
-        (F.size(F.split("emails", "@")) == 2) & ~F.col("emails").rlike(r"[\s,;]")
+        (F.size(F.split("emails", "@")) == 2) & ~F.col("emails").rlike(blank_or_separator)
     )
     row = single.agg(F.min("emails").alias("q")).first()
     query = row["q"] if row is not None and row["q"] is not None else ""
