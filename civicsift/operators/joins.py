@@ -48,18 +48,22 @@ def left_join_with_suffixes(
     right: DataFrame,
     on: str,
     suffixes: tuple[str, str],
+    *,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Left join on ``on``; columns present on both sides get the suffixes.
 
-    The key column appears once (from the left).  NULL keys match nothing.
+    The key column appears once (from the left).  NULL keys match nothing,
+    as in SQL; ``null_safe=True`` lets NULL match NULL, as data-frame
+    libraries do.
     """
     clash = (set(left.columns) & set(right.columns)) - {on}
     lcols = [F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns]
     rcols = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns]
     l_df = left.select(*lcols)
     r_df = right.select(*rcols).withColumnRenamed(on, "_rkey")
-    joined = l_df.join(r_df, l_df[on] == r_df["_rkey"], "left").drop("_rkey")
-    return joined
+    cond = l_df[on].eqNullSafe(r_df["_rkey"]) if null_safe else l_df[on] == r_df["_rkey"]
+    return l_df.join(r_df, cond, "left").drop("_rkey")
 
 
 def contacts_entities_left_join(contacts: DataFrame, entities: DataFrame) -> DataFrame:

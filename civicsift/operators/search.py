@@ -40,12 +40,39 @@ def text_contains(column: str, term: str) -> Column:
     return col.contains(F.lit(term.lower()))
 
 
-def compare(column: str, op: str, value: object) -> Column:
-    """``column <op> value``; ``value`` may be a number, text or another Column."""
-    if op not in COMPARISONS:
-        raise ValueError(f"unsupported comparison {op!r}; use one of {sorted(COMPARISONS)}")
-    rhs = value if isinstance(value, Column) else F.lit(value)
-    return COMPARISONS[op](F.col(column), rhs)
+# Predicates beyond the binary comparisons.
+OTHER_PREDICATES = ("in", "is null", "is not null", "like")
+
+
+def compare(column: str, op: str, value: object = None) -> Column:
+    """``column <op> value`` from an allow-list of operators.
+
+    ``value`` may be a number, text or another Column for the comparisons in
+    :data:`COMPARISONS`; a list for ``in``; a wildcard pattern for ``like``
+    (case-sensitive); nothing for ``is null`` / ``is not null``.
+    """
+    col = F.col(column)
+    if op in COMPARISONS:
+        rhs = value if isinstance(value, Column) else F.lit(value)
+        return COMPARISONS[op](col, rhs)
+    if op == "in":
+        return col.isin(list(value))
+    if op == "is null":
+        return col.isNull()
+    if op == "is not null":
+        return col.isNotNull()
+    if op == "like":
+        return col.like(str(value))
+    raise ValueError(
+        f"unsupported comparison {op!r}; use one of {sorted(COMPARISONS) + list(OTHER_PREDICATES)}"
+    )
+
+
+def general_filter(flat: DataFrame, column: str, op: str, value: object = None) -> DataFrame:
+    """Rows where ``column <op> value`` for any allow-listed operator."""
+    if column not in flat.columns:
+        raise ValueError(f"unknown column {column!r}")
+    return flat.where(compare(column, op, value))
 
 
 def field_contains(flat: DataFrame, column: str, term: str, *, pattern: bool = False) -> DataFrame:
@@ -80,6 +107,8 @@ def numeric_filter(flat: DataFrame, column: str, op: str, value: float | int) ->
     """Rows where ``column <op> value``; NULL never matches."""
     if isinstance(value, bool) or not isinstance(value, (int, float)):
         raise ValueError(f"numeric value expected, got {value!r}")
+    if op not in COMPARISONS:
+        raise ValueError(f"unsupported comparison {op!r}; use one of {sorted(COMPARISONS)}")
     return flat.where(compare(column, op, value))
 
 

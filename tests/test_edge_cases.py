@@ -233,3 +233,22 @@ def test_streaming_ingest_equals_batch_and_restarts(spark, folder, tmp_path):
     assert sorted(map(row_key, first.collect())) == sorted(map(row_key, batch.collect()))
     assert again.count() == batch.count()
     assert read_ingested(spark, root).count() == 7
+
+
+def test_general_comparisons_and_null_safe_join(spark, folder):
+    from civicsift.operators import joins
+
+    flat = jobs.flat_search_table(spark, folder)
+    assert ids(search.general_filter(flat, "long", "<", -100)) == [1, 1, 2, 2, 3, 3]
+    assert ids(search.general_filter(flat, "contact_id", "in", [4, 5])) == [4, 5]
+    assert ids(search.general_filter(flat, "pop_estimate_2022", "is null")) == [5]
+    assert ids(search.general_filter(flat, "emails", "like", "bob%")) == [1, 1, 2, 2, 4, 5]
+    assert ids(search.general_filter(flat, "lat", "<>", F.col("long"))) == [1, 1, 2, 2, 3, 3, 4, 5]
+    with pytest.raises(ValueError):
+        search.general_filter(flat, "lat", "between", 1)
+    left = spark.createDataFrame([(None, "x"), (1, "y")], "k bigint, url string")
+    right = spark.createDataFrame([(None, "p"), (1, "q")], "k bigint, url string")
+    sql_style = joins.left_join_with_suffixes(left, right, "k", ("_x", "_y")).collect()
+    frame_style = joins.left_join_with_suffixes(left, right, "k", ("_x", "_y"), null_safe=True).collect()
+    assert sorted((r["url_x"], r["url_y"]) for r in sql_style) == [("x", None), ("y", "q")]
+    assert sorted((r["url_x"], r["url_y"]) for r in frame_style) == [("x", "p"), ("y", "q")]
