@@ -7,6 +7,7 @@ shared by all executors.  Nothing here picks a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,9 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured on the session.
 
-    Raises when none is set: a job that must cut lineage or store tables
-    cannot guess a folder that every executor can reach.
+    When none is set, local mode gets a fresh folder on this machine (all
+    executors share it); on a cluster this raises, because a job that must cut
+    lineage or store tables cannot guess a folder every executor can reach.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -36,6 +38,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs in this one process, so a folder
+        # on this machine is shared by all of them.
+        local_dir = tempfile.mkdtemp(prefix="civicsift-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local_dir)
+        return local_dir
     raise RuntimeError(
         "spark.checkpoint.dir is not set; configure a folder shared by all executors"
     )
