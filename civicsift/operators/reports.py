@@ -5,6 +5,8 @@
   CRM.
 * :func:`shared_email_addresses` - email addresses that appear on more than
   one cleaned contact, a data-quality check before outreach.
+* :func:`technology_adoption` - per technology, the entities using it, their
+  contacts and how many of those entities each customer's CRM already holds.
 
 Both aggregate before joining: contacts are counted per place (a hot place
 collapses on each map task) and only per-place rows meet the small entity and
@@ -69,3 +71,44 @@ def shared_email_addresses(contacts: DataFrame) -> DataFrame:
              F.count_distinct("place_id").cast("bigint").alias("places"))
         .where(F.col("contacts") > 1)
     )
+
+
+def technology_adoption(
+    contacts: DataFrame,
+    entities: DataFrame,
+    techstacks: DataFrame,
+    customera: DataFrame,
+    customerb: DataFrame,
+) -> DataFrame:
+    """Per lower-cased technology name: entities, contacts, entities in each CRM.
+
+    Only entities present in the entity table count; a name listed twice for
+    one entity (under two types) counts that entity once.  The most common
+    product is just one group here, combined partially on each map task.
+    """
+    known = entities.where(F.col("place_id").isNotNull()).select("place_id").distinct()
+    uses = (
+        techstacks.where(F.col("place_id").isNotNull() & F.col("name").isNotNull())
+        .select(F.lower("name").alias("technology"), "place_id").distinct()
+        .join(known, "place_id", "left_semi")
+    )
+    per_place = (
+        contacts.where(F.col("place_id").isNotNull())
+        .groupBy("place_id").agg(F.count(F.lit(1)).alias("_contacts"))
+    )
+    in_a = customera.where(F.col("sfdc_id").isNotNull() & F.col("place_id").isNotNull()) \
+        .select("place_id").distinct().withColumn("_a", F.lit(1))
+    in_b = customerb.where(F.col("hubspot_id").isNotNull() & F.col("place_id").isNotNull()) \
+        .select("place_id").distinct().withColumn("_b", F.lit(1))
+    joined = (
+        uses.join(per_place, "place_id", "left")
+        .join(in_a, "place_id", "left")
+        .join(in_b, "place_id", "left")
+        .fillna(0, ["_contacts", "_a", "_b"])
+    )
+    return joined.groupBy("technology").agg(
+        F.count(F.lit(1)).cast("bigint").alias("entities"),
+        F.sum("_contacts").cast("bigint").alias("contacts"),
+        F.sum("_a").cast("bigint").alias("crm_a_entities"),
+        F.sum("_b").cast("bigint").alias("crm_b_entities"),
+    )

@@ -178,6 +178,13 @@ def shared_email_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shared_email_addresses(cleaned(spark, folder)["contacts"])
 
 
+def technology_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities, contacts and CRM-held entities per technology."""
+    t = cleaned(spark, folder)
+    return reports.technology_adoption(t["contacts"], t["entities"], t["techstacks"],
+                                       t["customera"], t["customerb"])
+
+
 def stream_contacts_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the contact extract as a stream; return the stored cleaned contacts."""
     root = work_folder(spark, "stream")

@@ -379,3 +379,17 @@ pairs AS (SELECT email, id, max(place_id) AS place_id FROM addr WHERE email <> '
 SELECT email, count(*) AS contacts, count(DISTINCT place_id) AS places
 FROM pairs GROUP BY email HAVING count(*) > 1
 """
+
+TECHNOLOGY_ADOPTION_SQL = _CLEAN_CTES + """
+, uses AS (SELECT DISTINCT lower(t.name) AS technology, t.place_id FROM t
+           WHERE t.place_id IS NOT NULL AND t.name IS NOT NULL
+             AND t.place_id IN (SELECT place_id FROM e)),
+per_place AS (SELECT place_id, count(*) AS n FROM c WHERE place_id IS NOT NULL GROUP BY place_id),
+ma AS (SELECT DISTINCT place_id FROM a WHERE sfdc_id IS NOT NULL AND place_id IS NOT NULL),
+mb AS (SELECT DISTINCT place_id FROM b WHERE hubspot_id IS NOT NULL AND place_id IS NOT NULL)
+SELECT u.technology, count(*) AS entities, sum(coalesce(pp.n, 0)) AS contacts,
+  count(ma.place_id) AS crm_a_entities, count(mb.place_id) AS crm_b_entities
+FROM uses u LEFT JOIN per_place pp ON u.place_id = pp.place_id
+  LEFT JOIN ma ON u.place_id = ma.place_id LEFT JOIN mb ON u.place_id = mb.place_id
+GROUP BY u.technology
+"""

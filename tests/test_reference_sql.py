@@ -52,6 +52,7 @@ CASES = {
     "join_preview": jobs_sql.JOIN_PREVIEW_SQL,
     "crm_coverage_by_state": jobs_sql.CRM_COVERAGE_BY_STATE_SQL,
     "shared_email_addresses": jobs_sql.SHARED_EMAIL_ADDRESSES_SQL,
+    "technology_adoption": jobs_sql.TECHNOLOGY_ADOPTION_SQL,
 }
 
 
