@@ -1,4 +1,4 @@
-"""Reference and key checks across the cleaned tables (report only).
+"""Referential and key checks across the cleaned tables (report only).
 
 Every check is a count; no row is removed.  Orphan checks are anti-joins
 against the distinct entity keys, which adaptive execution broadcasts when
@@ -41,7 +41,7 @@ def integrity_checks(
     customera: DataFrame,
     customerb: DataFrame,
 ) -> DataFrame:
-    """Eleven named counts of reference and key violations, zeros included."""
+    """Eleven named counts of referential and key violations, zeros included."""
     places = entities.select(F.col("place_id").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     repeated = (
         entities.where(F.col("place_id").isNotNull())

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""SQL statements (DuckDB dialect) of the results of jobs that plain SQL can state.
 
 Each constant computes the same result as the job of the same name in
 :mod:`civicsift.plans.jobs`, straight from the raw extracts registered as

@@ -1,6 +1,6 @@
 """Full-text jobs against a plain-Python statement of the same rules.
 
-The reference here tokenizes with the ``regex`` module, drops the stop words
+The check here tokenizes with the ``regex`` module, drops the stop words
 and stems with the Porter2 function, row by row on the driver - a brute-force
 version of the distributed jobs, feasible on the small test folders.
 """

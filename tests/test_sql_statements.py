@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each job with an SQL statement of its result returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_its_sql(spark, folder, name):
     got = getattr(jobs, name)(spark, folder).collect()
     want = duck(folder).execute(CASES[name]).fetchall()
     assert len(got) == len(want)
