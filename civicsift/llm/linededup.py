@@ -140,7 +140,7 @@ def repeated_lines(
 
     lines = stored(docs.mapInArrow(occurrences, "doc_id bigint, line bigint, item bigint"), "lines")
     firsts = lines.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"))
-    tiles = candidate_sets(docs.select("text"), read_sets).join(firsts.drop("n"), "item")
+    tiles = candidate_sets(docs.select("text"), read_sets, threshold_percent).join(firsts.drop("n"), "item")
 
     def matches(key: tuple, table: pa.Table) -> pa.Table:
         doc, line = table.column("at").combine_chunks().flatten()

@@ -3,9 +3,9 @@
 Two documents link when the Jaccard similarity of their sets of word shingles
 reaches a threshold.  The join skips work by what is known of related sets:
 
-* **Index skipping.**  A set's hashes, in order, are cut into as many blocks as
-  two linked sets may differ in elements, plus one.  So two linked sets agree on
-  a whole block.  An index list holds the sets with the same block in the same
+* **Index skipping.**  A set's hashes, in order, are cut into more blocks than
+  two linked sets may differ in elements.  So two linked sets agree on a whole
+  block.  An index list holds the sets with the same block in the same
   position; everything else is skipped without being looked at.
 * **Answer skipping.**  Once a set's distances to its group are known, those of
   a very similar set follow within narrow bounds.  Only sets between the bounds,
@@ -15,6 +15,7 @@ reaches a threshold.  The join skips work by what is known of related sets:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from civicsift.llm.common import stored
 from civicsift.llm.graph import connected_components
-from civicsift.llm.setjoin import Sets, Tile, candidate_sets
+from civicsift.llm.setjoin import Sets, Tile, candidate_sets, may_differ
 from civicsift.llm.tokens import mix, shingles, slices, words
 
 SHINGLE_WORDS = 5
@@ -38,25 +39,44 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(first, dtype=np.int64)
 
 
+@lru_cache(maxsize=1024)
+def block_count(smallest: int, largest: int, percent: int) -> tuple[int, int]:
+    """Number of blocks for sets of such sizes, and how many of them a set may leave empty.
+
+    Linked sets of sizes a and b differ in at most (a + b) * (100 - p) / (100 + p)
+    elements.  With more blocks than that and the empty ones together, a block
+    that isn't empty is the same in both.
+    """
+    most = may_differ(largest, largest, percent)
+    if most == 0:
+        return 0, 0  # only equal sets can link, and those are one already
+    empty = 0
+    while True:
+        blocks = most + 1 + empty
+        usual = blocks * np.exp(-smallest / blocks)
+        if empty >= usual + 4 * usual**0.5 or empty > most:
+            return blocks, empty
+        empty += 1
+
+
 def block_keys(elements: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
     """Index keys of a set of sorted hashes: a hash of each block, for both classes it can match.
 
-    Linked sets of sizes a and b differ in at most (a + b) * (100 - p) / (100 + p)
-    elements, so of one block more at least one is the same in both.
+    The rare set with more empty blocks than foreseen has keys for these too.
     """
     own = int(np.searchsorted(classes, len(elements), side="right"))
     keys = []
     for c in (own, own + 1):
-        largest = int(classes[c]) - 1
-        blocks = 2 * largest * (100 - percent) // (100 + percent) + 1
-        if blocks == 1:
-            continue  # only equal sets can link, and those are one already
+        blocks, empty = block_count(int(classes[max(c - 2, 0)]), int(classes[c]) - 1, percent)
+        if blocks == 0:
+            continue
         block = ((elements >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        sums = np.zeros(blocks, dtype=np.uint64)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
-        sums[block[starts].astype(np.int64)] = np.add.reduceat(mix(elements), starts)
-        place = np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)
-        keys.append(mix(sums + mix(place + np.uint64(1))))
+        sums, place = np.add.reduceat(mix(elements), starts), block[starts]
+        if blocks - len(starts) > empty:
+            left = np.setdiff1d(np.arange(blocks, dtype=np.uint64), place)
+            sums, place = np.append(sums, np.zeros(len(left), dtype=np.uint64)), np.append(place, left)
+        keys.append(mix(sums + mix(place + np.uint64((c << 40) + 1))))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -83,20 +103,19 @@ def _spanning_links(tile: Tile, percent: int) -> list[tuple[int, int]]:
                 label[label == label[j]] = label[i]
                 links.append((i, int(j)))
 
-    most = lambda a, b: (a + b) * (100 - percent) // (100 + percent)  # elements in which linked sets differ
     for i in range(n):
         if done[i]:
             continue
         done[i] = True
         apart = sizes[i] + sizes - 2 * tile.common(i)
-        near = np.flatnonzero(apart <= most(sizes[i], sizes))
+        near = np.flatnonzero(apart <= may_differ(sizes[i], sizes, percent))
         join(i, near)
         for j in near[~done[near]]:
             # |apart(i, k) - apart(i, j)| <= apart(j, k): skip what is certainly too far from j
-            maybe = np.flatnonzero((np.abs(apart - apart[j]) <= most(sizes[j], sizes)) & (label != label[j]))
+            maybe = np.flatnonzero((np.abs(apart - apart[j]) <= may_differ(sizes[j], sizes, percent)) & (label != label[j]))
             if len(maybe):
                 difference = sizes[j] + sizes[maybe] - 2 * tile.common(j, maybe)
-                join(int(j), maybe[difference <= most(sizes[j], sizes[maybe])])
+                join(int(j), maybe[difference <= may_differ(sizes[j], sizes[maybe], percent)])
             done[j] = True
     return links
 
@@ -147,7 +166,7 @@ def near_duplicates(
                          "b": pa.array([items[j] for _, j in found], pa.int64())})
 
     rows = stored(docs.mapInArrow(sizes, "doc_id bigint, item bigint, n_shingles bigint"), "document-sets")
-    tiles = candidate_sets(docs.select("text"), read_sets)
+    tiles = candidate_sets(docs.select("text"), read_sets, threshold_percent)
     linked = connected_components(
         tiles.groupBy("tile_group", "tile_a", "tile_b").applyInArrow(links, "a bigint, b bigint")
     )

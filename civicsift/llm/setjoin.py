@@ -1,13 +1,15 @@
 """Shared steps of the exact set-similarity joins.
 
 A join first finds *index keys*: hashes that two sets of sufficient similarity
-must have in common.  Only sets with such a common key are read again and
-compared, in groups that are linked by common keys and cut into tiles of bounded
-size.  A set is known by a hash of its elements, so equal sets count once.
+must have in common.  Only sets with such a common key are read again.  Sets of
+one key whose parity sketches differ in more bits than similar sets can differ in
+elements are told apart at once.  The rest form groups, which are cut into tiles
+of bounded size and compared exactly.  A set is known by a hash of its elements, so equal sets count once.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -24,6 +26,11 @@ TILE_ELEMENTS = 1 << 20  # elements compared in one task at a time
 TILE_SETS = 2048
 
 
+def may_differ(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """In how many elements two sets of sizes ``a`` and ``b`` differ at most if their Jaccard similarity is enough."""
+    return (a + b) * (100 - percent) // (100 + percent)
+
+
 class Sets(NamedTuple):
     """The sets of a batch, with their index keys."""
 
@@ -34,12 +41,68 @@ class Sets(NamedTuple):
     owner: np.ndarray  # int64, index of the set that each key belongs to
 
 
-def candidate_sets(source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iterator[Sets]]) -> DataFrame:
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """Bits that tell for each cell whether an odd number of elements falls into it.
+
+    Two sketches differ in no more bits than their sets differ in elements.
+    There are about two to four cells for each element, a power of two.
+    """
+    bits = 64
+    while bits < 2 * len(elements):
+        bits *= 2
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _fold(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch with fewer cells: those that fall together keep their parity."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype="<u8").reshape(-1, size // 8), axis=0)
+
+
+def _near(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of one key that may be similar, by size and sketch."""
+    shortest = min(map(len, sketches))
+    folded = np.stack([_fold(x, shortest) for x in sketches])
+    label, links = np.arange(len(sizes)), []
+    for i in range(len(sizes)):
+        other = np.flatnonzero(label != label[i])
+        if len(other) == 0:
+            break
+        apart = np.bitwise_count(folded[other] ^ folded[i]).sum(axis=1)
+        for j in other[apart <= may_differ(sizes[i], sizes[other], percent)]:
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
+                links.append((i, int(j)))
+    return links
+
+
+def _links_by_key(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between sets with a common key, from rows sorted by key."""
+    held = None  # rows of the last key, which may go on in the next batch
+    for batch in itertools.chain(batches, [None]):
+        table = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
+        if table.num_rows == 0:
+            return
+        key = table.column("key").to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(key, prepend=key[0] - 1)), len(key))
+        last = cuts[-2] if batch is not None else len(key)
+        item, size = table.column("item").to_numpy(), table.column("size").to_numpy()
+        sketch, found = table.column("sketch").to_pylist(), []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b - a > 1 and a < last:
+                found += [(item[a + i], item[a + j]) for i, j in _near(size[a:b], sketch[a:b], percent)]
+        yield pa.record_batch({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+        held = table.slice(last).combine_chunks().to_batches()[0] if last < len(key) else None
+
+
+def candidate_sets(
+    source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iterator[Sets]], percent: int
+) -> DataFrame:
     """The sets that share an index key with another set, tile by tile.
 
     Returns ``tile_group``, ``tile_a``, ``tile_b``, ``item`` (the set's id) and
     ``elements`` (its elements as bytes, in the order given).  Any two sets with a
-    common key meet in at least one tile.  Runs over ``source`` twice: once for
+    common key and a Jaccard similarity of ``percent`` meet in at least one tile.  Runs over ``source`` twice: once for
     the keys, once for the sets that have a key in common.
     """
 
@@ -53,7 +116,7 @@ def candidate_sets(source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iter
         .groupBy("key")
         .agg(F.min("item").alias("first"), F.max("item").alias("last"))
         .where("first < last")
-        .select("key", "first"),
+        .select("key"),
         "common-keys",
     )
     wanted = key_filter(common)
@@ -71,18 +134,20 @@ def candidate_sets(source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iter
                 yield pa.record_batch({
                     "item": signed(sets.items[chosen[once]]),
                     "size": pa.array([len(e) // 8 for e in elements], pa.int64()),
+                    "sketch": pa.array([parity_sketch(np.frombuffer(e, np.uint64)) for e in elements], pa.binary()),
                     "keys": pa.array([own_keys[i] for i in once], pa.list_(pa.int64())),
                     "elements": pa.array(elements, pa.binary()),
                 })
 
     sets = stored(
-        source.mapInArrow(members, "item bigint, size bigint, keys array<bigint>, elements binary")
+        source.mapInArrow(members, "item bigint, size bigint, sketch binary, keys array<bigint>, elements binary")
         .dropDuplicates(["item"]),
         "candidate-sets",
     )
     links = (
-        sets.select("item", F.explode("keys").alias("key")).join(common, "key")
-        .select(F.col("item").alias("a"), F.col("first").alias("b"))
+        sets.select(F.explode("keys").alias("key"), "item", "size", "sketch").join(common, "key", "left_semi")
+        .repartition("key").sortWithinPartitions("key")
+        .mapInArrow(lambda batches: _links_by_key(batches, percent), "a bigint, b bigint")
     )
     groups = connected_components(links)
     cut = (
