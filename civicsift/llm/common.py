@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from civicsift.session import work_folder
 
-FILTER_BITS = 1 << 25  # size of a key filter: 4 MB, whatever the number of keys
+FILTER_BITS = 1 << 26  # size of a key filter: 8 MB, whatever the number of keys
+_PROBES = (0, 19, 38)  # a key has three bits, found from the key shifted by so many
 _BLOCK_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 
 
@@ -24,15 +25,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def key_filter(keys: DataFrame, column: str = "key") -> np.ndarray:
-    """A bitmap of fixed size that has the bit of every value of a bigint column.
+    """A Bloom filter of fixed size with the values of a bigint column.
 
     Tasks use it to leave out rows whose key is certainly not among ``keys``; a
     join afterwards removes those let through by chance.  The driver receives at
     most FILTER_BITS / 8 bytes.
     """
-    place = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
+    bits = F.array(*[F.shiftrightunsigned(column, n).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for n in _PROBES])
+    place = F.col("place")
     rows = (
-        keys.select(F.bitmap_bucket_number(place).alias("block"), F.bitmap_bit_position(place).alias("bit"))
+        keys.select(F.explode(bits).alias("place"))
+        .select(F.bitmap_bucket_number(place).alias("block"), F.bitmap_bit_position(place).alias("bit"))
         .groupBy("block")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
         .collect()
@@ -45,6 +48,9 @@ def key_filter(keys: DataFrame, column: str = "key") -> np.ndarray:
 
 
 def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each uint64 key, whether ``bitmap`` (of :func:`key_filter`) has its bit."""
-    bit = keys & np.uint64(FILTER_BITS - 1)
-    return (bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    """For each uint64 key, whether ``bitmap`` (of :func:`key_filter`) has its bits."""
+    found = np.ones(len(keys), dtype=np.uint8)
+    for n in _PROBES:
+        bit = (keys >> np.uint64(n)) & np.uint64(FILTER_BITS - 1)
+        found &= bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)
+    return found > 0
