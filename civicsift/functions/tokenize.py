@@ -19,11 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No repetition gives back what it took, and an address or host name that fails at
+# the start of a run of its characters is not tried again inside it, so the time
+# is proportional to the text.  It is tried again after an address, and after
+# letters outside ASCII, where an earlier token may have taken the run's start.
+_AFTER_OTHER_LETTER = r"(?<=[^\x00-\x7F][a-z0-9]{0,255}\.?)"
+_LOCAL_START = r"(?:(?<![a-z0-9._-])|\G(?<=@[a-z0-9.-]{1,255})|\G" + _AFTER_OTHER_LETTER + ")"
+_HOST_START = r"(?:(?<![a-z0-9-])(?<![a-z0-9-]\.)|" + _AFTER_OTHER_LETTER + ")"
+_LABEL = r"[a-z0-9-]++"
+_OTHER_LABELS = r"(?:\.(?![a-z]{2})[a-z0-9-]++)*+"  # those that can't end a host name
+
 TOKEN_PATTERN = (
-    r"[a-z0-9._-]+@[a-z0-9-]+(?:\.[a-z0-9-]+)+"
-    r"|[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,}"
-    r"|[0-9]+(?:\.[0-9]+)+"
-    r"|[\p{L}\p{N}]+"
+    _LOCAL_START + r"[a-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
+    + "|" + _HOST_START + _LABEL
+    + r"(?:" + _OTHER_LABELS + r"\.(?=[a-z]{2})" + _LABEL + r"(?=" + _OTHER_LABELS + r"\.[a-z]{2}))*+"
+    + _OTHER_LABELS + r"\.[a-z]{2,}+"
+    + r"|(?<![0-9])[0-9]++(?:\.[0-9]++)++"
+    + r"|[\p{L}\p{N}]++"
 )
 
 # A token that is only letters; such tokens are stemmed.
@@ -67,8 +79,3 @@ def content_tokens(text: str | Column) -> Column:
 def is_alpha(token: Column) -> Column:
     """True for a token made only of letters (the tokens that get stemmed)."""
     return token.rlike(ALPHA_PATTERN)
-
-
-def split_alpha(toks: Column) -> tuple[Column, Column]:
-    """Split a token array into (letters-only tokens, all other tokens)."""
-    return F.filter(toks, is_alpha), F.filter(toks, lambda t: ~is_alpha(t))

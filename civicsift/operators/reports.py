@@ -24,9 +24,11 @@ def crm_coverage_by_state(
 ) -> DataFrame:
     """Per state (NULL included): entities, contacts, contacts at CRM-mapped entities.
 
-    A place listed under two states counts in both.
+    States are compared without case.  A place listed under two states counts in both.
     """
-    places = entities.where(F.col("place_id").isNotNull()).select("place_id", "state_abbr").distinct()
+    places = entities.where(F.col("place_id").isNotNull()).select(
+        "place_id", F.upper("state_abbr").alias("state_abbr")
+    ).distinct()
     per_place = (
         contacts.where(F.col("place_id").isNotNull())
         .groupBy("place_id").agg(F.count(F.lit(1)).alias("_contacts"))

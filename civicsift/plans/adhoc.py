@@ -37,7 +37,7 @@ SELECT e.state_abbr,
        count(DISTINCT CASE WHEN f.hubspot_id IS NOT NULL THEN f.contact_id END) AS crm_b_contacts
 FROM flattened_data f
 JOIN contacts c ON c.id = f.contact_id
-JOIN (SELECT DISTINCT place_id, state_abbr FROM entities) e ON e.place_id = c.place_id
+JOIN (SELECT DISTINCT place_id, upper(state_abbr) AS state_abbr FROM entities) e ON e.place_id = c.place_id
 WHERE f.pop_estimate_2022 >= :min_population
 GROUP BY e.state_abbr
 """

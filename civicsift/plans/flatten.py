@@ -156,7 +156,12 @@ def wide_contact_table(
     customera: DataFrame,
     customerb: DataFrame,
 ) -> DataFrame:
-    """Every contact with entity columns, technology list and CRM ids (left joins)."""
+    """Every contact with entity columns, technology list and CRM ids (left joins).
+
+    Without any contacts or entities the table is empty.
+    """
+    if entities.isEmpty():
+        contacts = contacts.limit(0)
     base = contacts_entities_left_join(contacts, entities)
     a = customera.where(F.col("place_id").isNotNull()).select("place_id", "sfdc_id")
     b = customerb.where(F.col("place_id").isNotNull()).select("place_id", "hubspot_id")

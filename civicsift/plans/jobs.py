@@ -250,12 +250,6 @@ def flat_search_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_contact_table(spark: SparkSession, folder: str) -> DataFrame:
     t = cleaned(spark, folder)
-    # Cleaning never empties a non-empty extract, so the raw scans answer this.
-    if raw(spark, folder, "contacts", parallel=False).isEmpty() or raw(
-        spark, folder, "entities", parallel=False
-    ).isEmpty():
-        return build_wide(*[t[n].limit(0) for n in
-                            ("contacts", "entities", "techstacks", "customera", "customerb")])
     return build_wide(t["contacts"], t["entities"], t["techstacks"], t["customera"], t["customerb"])
 
 

@@ -1,13 +1,14 @@
 """The flat search table and the searches over it.
 
-The flat table's columns are compared with join-then-group SQL run in DuckDB
-(an independent statement of the aggregate-first plan); each search is
-compared with its predicate applied row by row to those rows.
+The flat table's columns are compared with rows put together in plain Python
+from the cleaned extracts; each search is compared with its predicate applied
+row by row to those rows.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import duckdb
 import pytest
@@ -30,9 +31,31 @@ def want_rows(folder):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(jobs_sql.FLAT_SEARCH_COLUMNS_SQL)
-    names = [d[0] for d in cur.description]
-    return [dict(zip(names, r)) for r in cur.fetchall()]
+    def cleaned(statement):
+        cur = con.execute(statement)
+        names = [d[0] for d in cur.description]
+        return [dict(zip(names, r)) for r in cur.fetchall()]
+
+    def by_place(statement):
+        found = defaultdict(list)
+        for row in cleaned(statement):
+            if row["place_id"] is not None:
+                found[row["place_id"]].append(row)
+        return found
+
+    entities, techs = by_place(jobs_sql.CLEAN_ENTITIES_SQL), by_place(jobs_sql.CLEAN_TECHSTACKS_SQL)
+    crm_a, crm_b = by_place(jobs_sql.CLEAN_CUSTOMERA_SQL), by_place(jobs_sql.CLEAN_CUSTOMERB_SQL)
+    low = lambda v: None if v is None else v.lower()
+    names = defaultdict(list)
+    for c in cleaned(jobs_sql.CLEAN_CONTACTS_SQL):
+        place = c["place_id"]
+        for e in entities.get(place, []):
+            for a in crm_a.get(place, [{"sfdc_id": None}]):
+                for b in crm_b.get(place, [{"hubspot_id": None}]):
+                    key = (c["id"], low(c["emails"]), low(c["title"]), low(e["display_name"]),
+                           e["pop_estimate_2022"], e["lat"], e["long"], a["sfdc_id"], b["hubspot_id"])
+                    names[key] += [t["name"].lower() for t in techs.get(place, []) if t["name"] is not None]
+    return [dict(zip(COLS, (*k[:7], " ".join(sorted(n)), *k[7:]))) for k, n in names.items()]
 
 
 def rows_of(df):
