@@ -7,7 +7,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000  # bounds a task's memory; a full cache starts anew
+CACHED_WORDS = 1_000_000  # about 200 MB; bounds a task's memory, as a full cache starts anew
 
 # White space to Python but not to the tokenizer, and the start of a special token's name.
 _UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
