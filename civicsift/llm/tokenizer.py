@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,9 +31,10 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if word.isascii() and word[-1] in ".," and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter or digit is a token of its own
-        elif word.isascii() and not word.islower() and word != word.lower():
+        stem = word.rstrip(string.punctuation)
+        if stem != word and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]  # marks after a letter or digit are a word of their own
+        elif word != word.lower() and max(word) <= "\xff":
             ids = self[word.lower()]
         else:
             ids = self._encode(word)
