@@ -98,7 +98,8 @@ def clean_contacts(raw: DataFrame, *, dedupe_first: bool = False) -> DataFrame:
     has_id = "id" in [c.lower() for c in raw.columns]
     df = _prepare_contacts(raw)
     if has_id:
-        return dedupe(df.drop(SRC_FILE, SRC_ROW))
+        rest = [c for c in df.columns if c not in ("id", SRC_FILE, SRC_ROW)]
+        return dedupe(df.select(F.col("id").cast("bigint").alias("id"), *rest))
     if not dedupe_first:
         return add_surrogate_ids(df)
     positioned = number_in_file_order(df, id_col="_pos")

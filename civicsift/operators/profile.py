@@ -326,6 +326,7 @@ def join_preview(
     c = c.select(*[_q(x).alias(x + suffixes[0]) if x in clash else _q(x) for x in c.columns])
     e = e.select(*[_q(x).alias(x + suffixes[1]) if x in clash else _q(x) for x in e.columns])
     e = e.withColumnRenamed(key, "_ekey")
+    c = c.orderBy("_cf", "_cr").limit(n)  # each contact gives at least one row
     joined = c.join(e, c[key] == e["_ekey"], "left").drop("_ekey")
     ordered = joined.orderBy("_cf", "_cr", F.asc_nulls_first("_ef"), F.asc_nulls_first("_er")).limit(n)
     return ordered.drop("_cf", "_cr", "_ef", "_er")

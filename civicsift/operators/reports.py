@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsift.session import pin
 
 def crm_coverage_by_state(
     contacts: DataFrame, entities: DataFrame, customera: DataFrame, customerb: DataFrame
@@ -51,6 +52,39 @@ def crm_coverage_by_state(
     )
 
 
+def entity_hierarchy_rollup(contacts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per place: its own contacts, and those together with all places within it.
+
+    A place lies within its ``parent_id`` and wherever a chain of such links
+    leads; each contact counts once, also where links form a circle.  Every
+    round follows the pairs found last by one more link, so there are as many
+    rounds as levels.  Contacts are counted per place before any join.
+    """
+    places = entities.where(F.col("place_id").isNotNull()).groupBy("place_id").agg(
+        F.coalesce(F.bool_or(F.col("sum_lev") == "040"), F.lit(False)).alias("is_state")
+    )
+    counts = contacts.groupBy("place_id").agg(F.count(F.lit(1)).alias("own_contacts"))
+    own = pin(places.join(counts, "place_id", "left").fillna(0, ["own_contacts"]))
+    links = pin(
+        entities.select("place_id", F.col("parent_id").alias("outer")).where("place_id <> outer").distinct()
+        .join(own.select(F.col("place_id").alias("outer")), "outer", "left_semi").select("place_id", "outer")
+    )
+    up = links.toDF("outer", "next")
+    within = newest = links
+    while not newest.isEmpty():
+        further = newest.join(up, "outer").select("place_id", F.col("next").alias("outer"))
+        newest = pin(further.where("place_id <> outer").distinct().join(within, ["place_id", "outer"], "left_anti"))
+        within = within.unionByName(newest)
+    inner = (
+        within.join(own, "place_id").groupBy(F.col("outer").alias("place_id"))
+        .agg(F.sum("own_contacts").alias("inner_contacts"))
+    )
+    return own.join(inner, "place_id", "left").select(
+        "place_id", "is_state", "own_contacts",
+        (F.col("own_contacts") + F.coalesce("inner_contacts", F.lit(0))).alias("total_contacts"),
+    )
+
+
 # Separators between several addresses in one emails value.
 EMAIL_SEPARATORS = r"\s*[;,]\s*"
 

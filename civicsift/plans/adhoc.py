@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicsift.plans.refresh import STORED_TABLES
+from civicsift.sources.store import TableStore
+
 
 def register_views(tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
@@ -28,6 +31,22 @@ def run_sql(
     return spark.sql(sql, args=args or None)
 
 
+def run_stored_sql(store: TableStore, sql: str, args: dict[str, object] | None = None) -> DataFrame:
+    """Run ``sql`` over the tables a refresh stored, each a view under its own name."""
+    return run_sql(store.spark, {name: store.read(name) for name in STORED_TABLES}, sql, args)
+
+
+# Larger entities that neither CRM holds, with their contacts in finance.
+FINANCE_PROSPECTS_SQL = """
+SELECT place_id, count(*) AS finance_contacts
+FROM contacts
+WHERE lower(title) LIKE '%finance%'
+  AND place_id IN (SELECT place_id FROM entities WHERE pop_estimate_2022 > :min_population)
+  AND NOT EXISTS (SELECT 1 FROM customera a WHERE a.place_id = contacts.place_id AND a.sfdc_id IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM customerb b WHERE b.place_id = contacts.place_id AND b.hubspot_id IS NOT NULL)
+GROUP BY place_id
+"""
+
 # An example report: contacts and CRM coverage per state, over the flat table
 # joined back to the entities.
 CONTACTS_PER_STATE_SQL = """

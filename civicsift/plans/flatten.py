@@ -158,17 +158,17 @@ def wide_contact_table(
 ) -> DataFrame:
     """Every contact with entity columns, technology list and CRM ids (left joins).
 
+    What is known of a place is gathered first, so contacts are joined only once
+    and adaptive execution can split a place that holds a large share of them.
     Without any contacts or entities the table is empty.
     """
     if entities.isEmpty():
         contacts = contacts.limit(0)
-    base = contacts_entities_left_join(contacts, entities)
-    a = customera.where(F.col("place_id").isNotNull()).select("place_id", "sfdc_id")
-    b = customerb.where(F.col("place_id").isNotNull()).select("place_id", "hubspot_id")
-    wide = (
-        base.join(tech_names_list(techstacks), "place_id", "left")
-        .join(a, "place_id", "left")
-        .join(b, "place_id", "left")
+    place = F.col("place_id").isNotNull()
+    places = (
+        entities.where(place)
+        .join(tech_names_list(techstacks).where(place), "place_id", "full")
+        .join(customera.where(place).select("place_id", "sfdc_id"), "place_id", "full")
+        .join(customerb.where(place).select("place_id", "hubspot_id"), "place_id", "full")
     )
-    cols = [c for c in base.columns] + ["tech_names", "sfdc_id", "hubspot_id"]
-    return wide.select(*cols)
+    return contacts_entities_left_join(contacts, places)

@@ -167,6 +167,19 @@ def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     return adhoc.run_sql(spark, tables, adhoc.CONTACTS_PER_STATE_SQL, {"min_population": 1000})
 
 
+def sql_over_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities above 10,000 people in neither CRM, with their finance contacts, from stored tables."""
+    store = _store(spark, "stored-sql")
+    refresh.full_refresh(spark, folder, store)
+    return adhoc.run_stored_sql(store, adhoc.FINANCE_PROSPECTS_SQL, {"min_population": 10000})
+
+
+def entity_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts of each place and of all places within it."""
+    t = cleaned(spark, folder)
+    return reports.entity_hierarchy_rollup(t["contacts"], t["entities"])
+
+
 def crm_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Entities, contacts and CRM-covered contacts per state."""
     t = cleaned(spark, folder)

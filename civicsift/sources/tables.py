@@ -24,6 +24,11 @@ log = logging.getLogger(__name__)
 # an empty (NULL) field and turned back into the empty string.
 _EMPTY_MARK = "\ue000"
 
+# File names under which CSV extracts are delivered, where they differ from the table's.
+DELIVERED_NAMES = {
+    "entities": "places", "customera": "customerA_mapping", "customerb": "customerB_mapping",
+}
+
 # Hidden columns that carry input order: source file path and row position in it.
 SRC_FILE = "_src_file"
 SRC_ROW = "_src_row"
@@ -48,6 +53,30 @@ def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def find_extract(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Path and format of extract ``name``: Parquet if it is there, else CSV, also as delivered."""
+    for file, fmt in ((name, "parquet"), (name, "csv"), (DELIVERED_NAMES.get(name, name), "csv")):
+        path = extract_path(folder, file, fmt)
+        if path_exists(spark, path):
+            return path, fmt
+    return extract_path(folder, name), "parquet"
+
+
+def _with_undeclared(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """The declared schema and, after it, the columns that only the Parquet files have."""
+    declared = {f.name.lower() for f in schema.fields}
+    found = spark.read.parquet(path).schema.fields
+    return T.StructType(schema.fields + [f for f in found if f.name.lower() not in declared])
+
+
+def _csv_order(df: DataFrame) -> DataFrame:
+    """Add the input-order columns to a CSV scan that keeps each file in one task."""
+    placed = df.select("*", F.col("_metadata.file_path").alias(SRC_FILE),
+                       F.monotonically_increasing_id().alias("_at"))
+    first = placed.groupBy(SRC_FILE).agg(F.min("_at").alias("_first"))
+    return placed.join(first, SRC_FILE).select(*df.columns, SRC_FILE, (F.col("_at") - F.col("_first")).alias(SRC_ROW))
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -66,19 +95,19 @@ def read_extract(
     name: str,
     *,
     schema: T.StructType | None = None,
-    fmt: str = "parquet",
     tokens_as_null: bool = True,
     with_order: bool = False,
 ) -> DataFrame:
     """Read extract ``name`` from ``folder``.
 
+    Columns that no schema declares are kept, after the declared ones.
     ``tokens_as_null`` maps missing-value tokens to NULL in string columns, as
     a loader does.  ``with_order`` adds :data:`SRC_FILE` and :data:`SRC_ROW`,
-    the input position of each row (Parquet only), which define "input order"
-    independently of how the scan is split.
+    the input position of each row, which define "input order" independently
+    of how the scan is split.
     """
     schema = schema or RAW_SCHEMAS.get(name)
-    path = extract_path(folder, name, fmt)
+    path, fmt = find_extract(spark, folder, name)
     if not path_exists(spark, path):
         log.warning("extract %s not found at %s; using an empty table", name, path)
         if schema is None:
@@ -88,25 +117,22 @@ def read_extract(
             df = df.withColumns({SRC_FILE: F.lit(None).cast("string"),
                                  SRC_ROW: F.lit(None).cast("bigint")})
         return df
-    if fmt == "parquet":
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-    elif fmt == "csv":
+    if fmt == "csv":
         df = read_csv(spark, path, schema)
+    elif schema is None:
+        df = spark.read.parquet(path)
     else:
-        df = spark.read.format(fmt).schema(schema).load(path)
-    if with_order:
-        if fmt != "parquet":
-            raise ValueError("input order columns need a Parquet source")
+        df = spark.read.schema(_with_undeclared(spark, path, schema)).parquet(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if with_order and fmt == "csv":
+        df = _csv_order(df)
+    elif with_order:
         df = df.select(
             "*",
             F.col("_metadata.file_path").alias(SRC_FILE),
             F.col("_metadata.row_index").alias(SRC_ROW),
         )
-    if tokens_as_null:
-        df = nullify_tokens(df, [f.name for f in (schema or df.schema).fields
-                                 if isinstance(f.dataType, T.StringType)])
-    return df
+    return nullify_tokens(df, text) if tokens_as_null else df
 
 
 def read_csv(

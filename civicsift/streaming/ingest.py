@@ -8,16 +8,15 @@ from the last stored id, then appended to the stored table.
 Exactly-once storage without a transactional table format:
 
 * every batch attempt writes its rows to a fresh folder ``data/b<batch>-<nonce>``;
-* the batch is committed by creating ``_progress/<batch>.json`` (create fails
-  if it exists), which records the folder and the last id stored;
+* the batch is committed by renaming a finished record to
+  ``_progress/<batch>.json``, which names the folder and the last id stored;
 * readers (:func:`read_ingested`) read only committed folders;
 * a replayed batch whose progress record exists is skipped.
 
 So the job can be stopped and restarted at any point: Spark's checkpoint
 replays unfinished batches, a half-written attempt is never read, and no row is
-stored twice.  Files are taken in the order the source discovers them
-(modification time, then path); ids follow input order when extracts arrive
-in path order.
+stored twice.  Ids follow path order among the files of a batch and continue
+from the batch before.
 """
 
 from __future__ import annotations
@@ -49,13 +48,20 @@ class _Log:
     def _file(self, batch_id: int) -> str:
         return f"{self.dir}/{batch_id:020d}.json"
 
-    def records(self) -> list[dict]:
+    def _names(self) -> list[str]:
         p = self.Path(self.dir)
         if not self.fs.exists(p):
             return []
-        names = sorted(s.getPath().getName() for s in self.fs.listStatus(p)
-                       if s.getPath().getName().endswith(".json"))
-        return [self._read(f"{self.dir}/{n}") for n in names]
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(p)
+                      if s.getPath().getName().endswith(".json"))
+
+    def records(self) -> list[dict]:
+        return [self._read(f"{self.dir}/{n}") for n in self._names()]
+
+    def last_id(self) -> int:
+        """The last contact id stored, from the newest record alone."""
+        names = self._names()
+        return self._read(f"{self.dir}/{names[-1]}")["last_id"] if names else 0
 
     def _read(self, path: str) -> dict:
         stream = self.fs.open(self.Path(path))
@@ -71,11 +77,15 @@ class _Log:
         return bool(self.fs.exists(self.Path(self._file(batch_id))))
 
     def commit(self, batch_id: int, record: dict) -> None:
-        out = self.fs.create(self.Path(self._file(batch_id)), False)
+        """Write the record under a draft name, then rename it: it is there whole or not at all."""
+        draft = self.Path(f"{self.dir}/{batch_id:020d}-{uuid.uuid4().hex[:8]}.draft")
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
+        if not self.fs.rename(draft, self.Path(self._file(batch_id))):
+            raise OSError(f"could not record batch {batch_id} under {self.dir}")
 
 
 def clean_batch(batch: DataFrame, start: int) -> DataFrame:
@@ -102,19 +112,21 @@ def start_contacts_ingest(
     root: str,
     *,
     file_filter: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start streaming contact files from ``source`` into the table under ``root``.
 
     ``file_filter`` is a file-name glob (for a folder shared with other
     extracts).  With ``available_now`` the query processes what is there and
-    stops; otherwise it keeps watching for new files.
+    stops; otherwise it keeps watching for new files.  A batch takes all files
+    that have arrived and numbers them in path order; ``max_files_per_trigger``
+    makes batches smaller, which Spark fills by modification time.
     """
     log = _Log(spark, root)
-    reader = spark.readStream.schema(RAW_SCHEMAS["contacts"]).option(
-        "maxFilesPerTrigger", max_files_per_trigger
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS["contacts"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source).select(
@@ -126,8 +138,7 @@ def start_contacts_ingest(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        done = log.records()
-        start = (done[-1]["last_id"] if done else 0) + 1
+        start = log.last_id() + 1
         path = f"{root.rstrip('/')}/data/b{batch_id:020d}-{uuid.uuid4().hex[:8]}"
         clean_batch(batch, start).write.mode("errorifexists").parquet(path)
         n = spark.read.parquet(path).count()
