@@ -10,7 +10,9 @@ constants below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.operators import aggregates, clean, fulltext, integrity, joins, mappings
@@ -22,7 +24,7 @@ from civicsift.functions.text import WHITESPACE
 from civicsift.schemas import FLAT_COLUMNS
 from civicsift.session import work_folder
 from civicsift.sources.store import TableStore
-from civicsift.sources.tables import extract_path, is_directory, read_extract
+from civicsift.sources.tables import SRC_FILE, SRC_ROW, extract_path, is_directory, read_extract
 from civicsift.streaming.ingest import ingest_contacts
 
 # Parameters of the example searches.
@@ -457,54 +459,53 @@ def join_preview(spark: SparkSession, folder: str) -> DataFrame:
 def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The whole profiling pass over the raw extracts, as one long report.
 
-    Columns: report, table_name, column_name, statistic, value (text).
+    Columns: report, table_name, column_name, row, statistic, value (text).  Lines
+    with the same report, table, column and row belong together; ``row`` is the
+    rank, bin, point or preview row they describe, NULL where there is only one.
     """
-    contacts = raw(spark, folder, "contacts")
-    entities = raw(spark, folder, "entities")
-    techstacks = raw(spark, folder, "techstacks")
+    tables = {n: raw(spark, folder, n, with_order=True) for n in ("contacts", "entities", "techstacks")}
+    plain = {n: df.drop(SRC_FILE, SRC_ROW) for n, df in tables.items()}
+    contacts, entities = plain["contacts"], plain["entities"]
     parts = []
 
-    def long(df: DataFrame, report: str, table: str, column: str | F.Column, stats: list[str]):
-        col = F.lit(column) if isinstance(column, str) else column
-        return df.select(
-            F.lit(report).alias("report"), F.lit(table).alias("table_name"),
-            col.cast("string").alias("column_name"),
-            F.explode(F.array(*[
-                F.struct(F.lit(s).alias("statistic"), F.col(s).cast("string").alias("value"))
-                for s in stats
-            ])).alias("kv"),
-        ).select("report", "table_name", "column_name", "kv.statistic", "kv.value")
-
-    for name, df in (("contacts", contacts), ("entities", entities), ("techstacks", techstacks)):
-        parts.append(long(profile.schema_report(df), "schema", name, F.col("column_name"),
-                          ["position", "data_type", "non_null"]))
-        parts.append(long(profile.text_summary(df), "text_summary", name, F.col("column_name"),
-                          ["count", "unique", "top", "freq"]))
-    parts.append(long(profile.numeric_summary(entities), "numeric_summary", "entities",
-                      F.col("column_name"),
-                      ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
-    parts.append(long(profile.missing_report({"contacts": contacts, "entities": entities,
-                                              "techstacks": techstacks}),
-                      "missing", "", F.col("column_name"), ["table_name", "missing"]))
-    for column in ("title", "department"):
-        parts.append(long(profile.top_values(contacts, column).withColumnRenamed(column, "value"),
-                          "top_values", "contacts", column, ["rank", "value", "count"]))
-    parts.append(long(profile.top_email_domains(contacts).withColumnRenamed("email_domain", "value"),
-                      "top_values", "contacts", "email_domain", ["rank", "value", "count"]))
-    parts.append(long(profile.distinct_values(entities, "State_Abbr", name="value"),
-                      "distinct", "entities", "State_Abbr", ["value"]))
-    parts.append(long(profile.histogram(entities, "Pop_Estimate_2022"), "histogram", "entities",
-                      "Pop_Estimate_2022", ["bin", "bin_start", "bin_end", "count"]))
-    parts.append(long(profile.kernel_density(entities, "Pop_Estimate_2022"), "density",
-                      "entities", "Pop_Estimate_2022", ["point", "x", "density", "scaled"]))
-    ent_lower = clean.lowercase_headers(raw(spark, folder, "entities", with_order=True))
-    parts.append(long(profile.join_preview(raw(spark, folder, "contacts", with_order=True),
-                                           ent_lower).withColumn("row", F.lit(None)),
-                      "join_preview", "contacts", "place_id", ["place_id", "emails", "title"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def add(df: DataFrame, report: str, table: Column, column: Column, stats: list[str], row: Column | None = None) -> None:
+        lines = F.explode(F.array(*[
+            F.struct(F.lit(s).alias("statistic"), F.col(s).cast("string").alias("value")) for s in stats
+        ]))
+        parts.append(df.select(
+            F.lit(report).alias("report"), table.alias("table_name"), column.alias("column_name"),
+            (F.lit(None) if row is None else row).cast("bigint").alias("row"), lines.alias("line"),
+        ).select("report", "table_name", "column_name", "row", "line.*"))
+
+    def add_rows(df: DataFrame, report: str, table: str) -> None:
+        """A few whole rows in order, which one task holds."""
+        numbered = df.withColumn("_row", F.monotonically_increasing_id() + 1)
+        add(numbered, report, F.lit(table), F.lit(None).cast("string"), df.columns, F.col("_row"))
+
+    name = F.col("column_name")
+    for table, df in plain.items():
+        add_rows(profile.preview(tables[table]), "preview", table)
+        add(profile.schema_report(df), "schema", F.lit(table), name, ["position", "data_type", "non_null"])
+        add(profile.text_summary(df), "text_summary", F.lit(table), name, ["count", "unique", "top", "freq"])
+        add(profile.numeric_summary(df), "numeric_summary", F.lit(table), name,
+            ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    add(profile.missing_report(plain), "missing", F.col("table_name"), name, ["missing"])
+    for column, top in (
+        ("title", profile.top_values(contacts, "title")),
+        ("department", profile.top_values(contacts, "department")),
+        ("email_domain", profile.top_email_domains(contacts)),
+    ):
+        add(top.withColumnRenamed(column, "value"), "top_values", F.lit("contacts"), F.lit(column),
+            ["value", "count"], F.col("rank"))
+    population = (F.lit("entities"), F.lit("Pop_Estimate_2022"))
+    add(profile.distinct_values(entities, "State_Abbr", name="value"), "distinct", F.lit("entities"),
+        F.lit("State_Abbr"), ["value"])
+    add(profile.histogram(entities, "Pop_Estimate_2022"), "histogram", *population,
+        ["bin_start", "bin_end", "count"], F.col("bin"))
+    add(profile.kernel_density(entities, "Pop_Estimate_2022"), "density", *population,
+        ["x", "density", "scaled"], F.col("point"))
+    add_rows(join_preview(spark, folder), "join_preview", "contacts")
+    return reduce(DataFrame.unionByName, parts)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["FLAT_COLUMNS"]

@@ -84,3 +84,13 @@ def test_hierarchy_counts_each_contact_once(spark):
     rows = {r.place_id: tuple(r)[1:] for r in reports.entity_hierarchy_rollup(contacts, entities).collect()}
     assert rows == {1: (True, 1, 4), 2: (False, 1, 3), 3: (False, 2, 2), 4: (False, 1, 3), 5: (False, 2, 3),
                     6: (False, 0, 0)}
+
+
+def test_profile_lines_belong_to_a_row(spark, refreshed):
+    lines = jobs.profile_raw_tables(spark, refreshed[0]).collect()
+    keys = [(r.report, r.table_name, r.column_name, r.row, r.statistic) for r in lines if r.report != "distinct"]
+    assert len(keys) == len(set(keys)) and None not in {r.table_name for r in lines}
+    preview = {r.row: r.value for r in lines if r[:2] == ("preview", "contacts") and r.statistic == "first_name"}
+    assert preview == {1: "Ann", 2: "Bo", 3: "Cy"}
+    missing = {(r.table_name, r.column_name): r.value for r in lines if r.report == "missing"}
+    assert missing["contacts", "place_id"] == "1" and missing["entities", "Place_FIPS"] == "1"
