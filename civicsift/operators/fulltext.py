@@ -31,6 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from civicsift.functions import porter2
 from civicsift.functions.porter2 import stem
 from civicsift.functions.tokenize import content_tokens, is_alpha
+from civicsift.session import stored
 
 # Ship the stemmer with the UDF itself, so executors need not have this
 # package installed.
@@ -185,3 +186,24 @@ def postings_lookup(postings: DataFrame, flat: DataFrame, query: str) -> DataFra
         .select("contact_id")
     )
     return flat.join(candidates, "contact_id", "left_semi").where(contains_all("document", q))
+
+
+def match_searches(flat: DataFrame, searches: DataFrame) -> DataFrame:
+    """Answer many full-text searches at once: distinct (search, contact_id).
+
+    ``searches`` has one text column ``search``.  A search is looked up by its
+    rarest lexeme, and the documents found there are checked for all others.
+    Searches with the same lexemes are looked up once; one without lexemes
+    matches nothing.
+    """
+    terms = stored(lexemes_by_key(searches.distinct(), ["search"], "search", out="lexemes"), "searches")
+    wanted = terms.select("lexemes").distinct().select("lexemes", F.explode("lexemes").alias("lexeme"))
+    words = flat.select("contact_id", "document", F.explode("document").alias("lexeme"))
+    frequency = words.groupBy("lexeme").agg(F.count("*").alias("n"))
+    rarest = wanted.join(frequency, "lexeme").groupBy("lexemes").agg(F.min(F.struct("n", "lexeme"))["lexeme"].alias("lexeme"))
+    found = (
+        words.join(rarest, "lexeme")
+        .where(F.size(F.array_except("lexemes", "document")) == 0)
+        .select("lexemes", "contact_id").distinct()
+    )
+    return terms.join(found, "lexemes").select("search", "contact_id")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.operators import aggregates, clean, fulltext, integrity, joins, mappings
-from civicsift.operators import profile, reports, search
+from civicsift.operators import persons, profile, prospects, quarantine, reports, search
 from civicsift.plans import adhoc, refresh
 from civicsift.plans.flatten import flat_search_table as build_flat
 from civicsift.plans.flatten import wide_contact_table as build_wide
@@ -508,4 +508,55 @@ def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def resolve_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact rows of the same person merged into one record each."""
+    return persons.resolve_contacts(cleaned(spark, folder)["contacts"])
+
+
+def crm_prospect_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities not yet in Customer A's CRM, scored by how much they resemble those in it."""
+    t = cleaned(spark, folder)
+    return prospects.prospect_scores(t["entities"], t["techstacks"], t["customera"], "sfdc_id")
+
+
+def saved_search_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many contacts match each saved search; every contact title is one.
+
+    The matches themselves are stored as (search, contact_id).
+    """
+    t = cleaned(spark, folder)
+    store = _store(spark, "saved-searches")
+    searches = t["contacts"].where("title IS NOT NULL").select(F.lower("title").alias("search")).distinct()
+    store.write("flat", _flat_from(t))
+    store.write("matches", fulltext.match_searches(store.read("flat"), searches))
+    counts = store.read("matches").groupBy("search").agg(F.count("*").alias("n"))
+    return searches.join(counts, "search", "left").select("search", F.coalesce("n", F.lit(0)).alias("matching_contacts"))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the valid rows of each cleaned table, and the others apart with a reason; returns their counts."""
+    t = cleaned(spark, folder)
+    contacts = raw(spark, folder, "contacts", with_order=True).withColumn("created_raw", F.col("created_at"))
+    store = _store(spark, "quarantine")
+
+    def keep(name: str, checked: DataFrame) -> DataFrame:
+        accepted = F.col("reason") == quarantine.ACCEPTED
+        store.write(name, checked.where(accepted).drop("reason"))
+        store.write(f"{name}_quarantine", checked.where(~accepted))
+        both = store.read(name).select(F.lit(quarantine.ACCEPTED).alias("reason")).unionByName(
+            store.read(f"{name}_quarantine").select("reason"))
+        return both.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count("*").alias("row_count"))
+
+    counts = [keep("entities", quarantine.check_entities(t["entities"]))]
+    places = store.read("entities").select("place_id").distinct()
+    unread = F.col("created_raw").isNotNull() & F.col("created_at").isNull()
+    counts += [
+        keep("contacts", quarantine.check_places(clean.clean_contacts(contacts), places, ("bad_created_at", unread))),
+        keep("techstacks", quarantine.check_places(t["techstacks"], places)),
+        keep("customera", quarantine.check_mapping(t["customera"], "sfdc_id", places)),
+        keep("customerb", quarantine.check_mapping(t["customerb"], "hubspot_id", places)),
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["FLAT_COLUMNS"]
