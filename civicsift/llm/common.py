@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: stored intermediate tables and bounded key filters."""
+"""Helpers shared by the corpus operators: bounded key filters."""
 
 from __future__ import annotations
 
@@ -6,24 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.session import work_folder
-
 FILTER_BITS = 1 << 26  # size of a key filter: 8 MB, whatever the number of keys
 _PROBES = (0, 19, 38)  # a key has three bits, found from the key shifted by so many
 _BLOCK_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Cuts the lineage: a lost executor costs the reader a file read, not a
-    recomputation, and every later use sees the same rows.
-    """
-    path = work_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def key_filter(keys: DataFrame, column: str = "key") -> np.ndarray:
     """A Bloom filter of fixed size with the values of a bigint column.
 

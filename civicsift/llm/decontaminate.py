@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.common import key_filter, may_contain, stored
+from civicsift.llm.common import key_filter, may_contain
 from civicsift.llm.tokens import PUNCTUATION, shingles, signed, slices, words
+from civicsift.session import stored
 
 SHINGLE_WORDS = 5
 CONTAINMENT_PERCENT = 80

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.common import key_filter, may_contain, stored
-from civicsift.llm.graph import connected_components
+from civicsift.llm.common import key_filter, may_contain
 from civicsift.llm.tokens import signed
+from civicsift.operators.graph import connected_components
+from civicsift.session import stored
 
 TILE_ELEMENTS = 1 << 20  # elements compared in one task at a time
 TILE_SETS = 2048
