@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,9 +22,9 @@ class WordTokenizer(dict):
     its first use.  The result equals encoding the whole text without special tokens.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -50,11 +51,11 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_loaded: dict[str, WordTokenizer] = {}
+@lru_cache
+def _from_file(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def load(path: str) -> WordTokenizer:
-    """The tokenizer of a file, kept with its cache for later tasks of the same worker."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    """The tokenizer of a file with an empty cache, which is freed with the task that fills it."""
+    return WordTokenizer(_from_file(path))

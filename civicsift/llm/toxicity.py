@@ -51,7 +51,7 @@ class FtrlProximal:
         self.z = np.zeros(1 << FEATURE_BITS)
         self.n = np.zeros(1 << FEATURE_BITS)
 
-    def weights(self, at: np.ndarray | slice) -> np.ndarray:
+    def weights(self, at: np.ndarray) -> np.ndarray:
         z, n = self.z[at], self.n[at]
         shrunk = np.sign(z) * L1 - z
         return np.where(np.abs(z) <= L1, 0.0, shrunk / ((BETA + np.sqrt(n)) / ALPHA + L2))
@@ -87,9 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         for epoch in range(EPOCHS):
             for i in np.random.default_rng(epoch).permutation(np.argsort(table.column("doc_id").to_numpy(), kind="stable")):
                 model.learn(np.concatenate([intercept, found[at[i] : at[i + 1]]]), int(toxic[i]))
-        weights = model.weights(slice(None))
-        used = np.flatnonzero(weights)
-        return pa.table({"feature": used.astype(np.int32), "weight": weights[used]})
+        used = np.flatnonzero(np.abs(model.z) > L1)
+        return pa.table({"feature": used.astype(np.int32), "weight": model.weights(used)})
 
     # ``chosen`` is bounded by training_rows, so it can go to every task.
     rows = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select(docs["doc_id"], "text", "toxic")
