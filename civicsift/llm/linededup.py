@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicsift.llm.setjoin import Sets, Tile, candidate_sets
+from civicsift.llm.setjoin import Sets, Tile, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import NEW_LINE, Words, mix, ranks, shingles, signed, slices, words
 from civicsift.session import stored
 
@@ -140,7 +140,11 @@ def repeated_lines(
 
     lines = stored(docs.mapInArrow(occurrences, "doc_id bigint, line bigint, item bigint"), "lines")
     firsts = lines.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"))
-    tiles = candidate_sets(docs.select("text"), read_sets, threshold_percent).join(firsts.drop("n"), "item")
+    places = firsts.select("item", "at")
+    shared = shared_keys(docs.select("text"), read_sets, places)
+    near_heads = similar_heads(shared, threshold_percent)  # a head is the earliest line of its key
+    settled = near_heads.select("item").distinct().withColumn("label", F.lit(0).cast("bigint"))
+    tiles = open_tiles(shared, settled, threshold_percent).join(places, "item")
 
     def matches(key: tuple, table: pa.Table) -> pa.Table:
         doc, line = table.column("at").combine_chunks().flatten()
@@ -154,6 +158,7 @@ def repeated_lines(
     near = (
         tiles.groupBy("tile_group", "tile_a", "tile_b")
         .applyInArrow(matches, "item bigint, doc_id bigint, line bigint")
+        .unionByName(near_heads.join(places.withColumnRenamed("item", "head"), "head").select("item", "at.*"))
         .groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("match"))
     )
     again = (

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.setjoin import Sets, Tile, candidate_sets, may_differ
+from civicsift.llm.setjoin import Sets, Tile, may_differ, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import mix, shingles, slices, words
 from civicsift.operators.graph import connected_components
 from civicsift.session import stored
@@ -166,9 +166,12 @@ def near_duplicates(
                          "b": pa.array([items[j] for _, j in found], pa.int64())})
 
     rows = stored(docs.mapInArrow(sizes, "doc_id bigint, item bigint, n_shingles bigint"), "document-sets")
-    tiles = candidate_sets(docs.select("text"), read_sets, threshold_percent)
+    shared = shared_keys(docs.select("text"), read_sets)
+    near_heads = similar_heads(shared, threshold_percent).select(F.col("item").alias("a"), F.col("head").alias("b"))
+    labels = connected_components(near_heads).withColumnRenamed("root", "label")
+    tiles = open_tiles(shared, labels, threshold_percent)
     linked = connected_components(
-        tiles.groupBy("tile_group", "tile_a", "tile_b").applyInArrow(links, "a bigint, b bigint")
+        tiles.groupBy("tile_group", "tile_a", "tile_b").applyInArrow(links, "a bigint, b bigint").unionByName(near_heads)
     )
     per_set = (
         rows.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("first_id"))

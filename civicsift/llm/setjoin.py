@@ -1,10 +1,14 @@
 """Shared steps of the exact set-similarity joins.
 
 A join first finds *index keys*: hashes that two sets of sufficient similarity
-must have in common.  Only sets with such a common key are read again.  Sets of
-one key whose parity sketches differ in more bits than similar sets can differ in
-elements are told apart at once.  The rest form groups, which are cut into tiles
-of bounded size and compared exactly.  A set is known by a hash of its elements, so equal sets count once.
+must have in common.  Only sets with such a common key are read again.  The first
+set of each key is its *head*, and every other set of the key is compared with it
+exactly.  That settles most pairs of a large group of near copies: sets known to
+belong together needn't be compared with each other.  Only keys with sets that are
+still apart go on.  Sets of one key whose parity sketches differ in more bits than
+similar sets can differ in elements are told apart at once.  The rest form groups,
+which are cut into tiles of bounded size and compared exactly.  A set is known by
+a hash of its elements, so equal sets count once.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.llm.common import key_filter, may_contain
@@ -60,51 +65,76 @@ def _fold(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype="<u8").reshape(-1, size // 8), axis=0)
 
 
-def _near(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of one key that may be similar, by size and sketch."""
+def _near(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of different labels that may be similar, by size and sketch."""
     shortest = min(map(len, sketches))
     folded = np.stack([_fold(x, shortest) for x in sketches])
-    label, links = np.arange(len(sizes)), []
+    part, links = np.arange(len(sizes)), []
     for i in range(len(sizes)):
-        other = np.flatnonzero(label != label[i])
+        other = np.flatnonzero((part != part[i]) & (labels != labels[i]))
         if len(other) == 0:
-            break
+            continue
         apart = np.bitwise_count(folded[other] ^ folded[i]).sum(axis=1)
         for j in other[apart <= may_differ(sizes[i], sizes[other], percent)]:
-            if label[j] != label[i]:
-                label[label == label[j]] = label[i]
+            if part[j] != part[i]:
+                part[part == part[j]] = part[i]
                 links.append((i, int(j)))
     return links
 
 
-def _links_by_key(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between sets with a common key, from rows sorted by key."""
-    held = None  # rows of the last key, which may go on in the next batch
+def _links_by_cell(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between sets of a cell, a bounded part of a key's sets, from rows sorted by cell."""
+    held = None  # rows of the last cell, which may go on in the next batch
     for batch in itertools.chain(batches, [None]):
         table = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
         if table.num_rows == 0:
             return
-        key = table.column("key").to_numpy()
-        cuts = np.append(np.flatnonzero(np.diff(key, prepend=key[0] - 1)), len(key))
-        last = cuts[-2] if batch is not None else len(key)
-        item, size = table.column("item").to_numpy(), table.column("size").to_numpy()
+        cell = table.column("cell").to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] - 1)), len(cell))
+        last = cuts[-2] if batch is not None else len(cell)
+        item, size, label = (table.column(c).to_numpy() for c in ("item", "size", "label"))
         sketch, found = table.column("sketch").to_pylist(), []
         for a, b in zip(cuts, cuts[1:], strict=False):
             if b - a > 1 and a < last:
-                found += [(item[a + i], item[a + j]) for i, j in _near(size[a:b], sketch[a:b], percent)]
+                found += [(item[a + i], item[a + j]) for i, j in _near(size[a:b], sketch[a:b], label[a:b], percent)]
         yield pa.record_batch({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
-        held = table.slice(last).combine_chunks().to_batches()[0] if last < len(key) else None
+        held = table.slice(last).combine_chunks().to_batches()[0] if last < len(cell) else None
 
 
-def candidate_sets(
-    source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iterator[Sets]], percent: int
-) -> DataFrame:
-    """The sets that share an index key with another set, tile by tile.
+def _similar_pairs(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows with two sets, those whose sets are similar."""
+    for batch in batches:
+        size = pc.add(pc.binary_length(batch.column("elements")), pc.binary_length(batch.column("head_elements")))
+        total = size.to_numpy().astype(np.int64) // 8
+        part = np.cumsum(total) // TILE_ELEMENTS
+        for begin, end in itertools.pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]):
+            rows = batch.slice(begin, end - begin)
+            both = [x for c in ("elements", "head_elements") for x in rows.column(c).to_pylist()]
+            elements = np.frombuffer(b"".join(both), dtype=np.uint64)
+            row = np.repeat(np.tile(np.arange(end - begin), 2), [len(x) // 8 for x in both])
+            order = np.lexsort((elements, row))
+            elements, row = elements[order], row[order]
+            twice = (elements[1:] == elements[:-1]) & (row[1:] == row[:-1])
+            common = np.bincount(row[1:][twice], minlength=end - begin)
+            similar = pa.array((100 + percent) * common >= percent * total[begin:end])
+            yield rows.select(["item", "head"]).filter(similar)
 
-    Returns ``tile_group``, ``tile_a``, ``tile_b``, ``item`` (the set's id) and
-    ``elements`` (its elements as bytes, in the order given).  Any two sets with a
-    common key and a Jaccard similarity of ``percent`` meet in at least one tile.  Runs over ``source`` twice: once for
-    the keys, once for the sets that have a key in common.
+
+class SharedKeys(NamedTuple):
+    """Sets that share an index key with another set."""
+
+    sets: DataFrame  # item (the set's id), size, sketch, elements (as bytes, in the order given)
+    members: DataFrame  # key, item, head: each set of a key but the first, and the first
+
+
+def shared_keys(
+    source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iterator[Sets]], places: DataFrame | None = None
+) -> SharedKeys:
+    """Find the sets that share an index key.
+
+    ``places`` has an ``item`` and its place ``at`` in the order of sets; without it
+    they are in order of item.  Runs over ``source`` twice: once for the keys, once
+    for the sets that have a key in common.
     """
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,25 +175,95 @@ def candidate_sets(
         .dropDuplicates(["item"]),
         "candidate-sets",
     )
-    links = (
-        sets.select(F.explode("keys").alias("key"), "item", "size", "sketch").join(common, "key", "left_semi")
-        .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(lambda batches: _links_by_key(batches, percent), "a bigint, b bigint")
+    placed = sets.select("item", "keys")
+    placed = placed.withColumn("at", F.col("item")) if places is None else placed.join(places, "item")
+    by_key = placed.select(F.explode("keys").alias("key"), "item", "at")
+    heads = (
+        by_key.groupBy("key").agg(F.min(F.struct("at", "item")).alias("head"), F.count("*").alias("n"))
+        .where("n > 1").select("key", F.col("head.item").alias("head"))
+    )
+    return SharedKeys(
+        sets.drop("keys"),
+        stored(by_key.join(heads, "key").where("item <> head").select("key", "item", "head"), "key-members"),
     )
-    groups = connected_components(links)
+
+
+def similar_heads(shared: SharedKeys, percent: int) -> DataFrame:
+    """``item`` and ``head`` of all sets that are similar to the head of one of their keys."""
+    elements = shared.sets.select("item", "elements")
+    return stored(
+        shared.members.select("item", "head").distinct()
+        .join(elements, "item")
+        .join(elements.select(F.col("item").alias("head"), F.col("elements").alias("head_elements")), "head")
+        .select("item", "head", "elements", "head_elements")
+        .mapInArrow(lambda batches: _similar_pairs(batches, percent), "item bigint, head bigint"),
+        "similar-heads",
+    )
+
+
+def _tiled(members: DataFrame, group: str) -> DataFrame:
+    """Deal the sets of each group over tiles of bounded size, in which all sets of different labels meet.
+
+    ``members`` has the group, ``item``, ``size`` and ``label``.  The sets of a
+    group's most frequent label needn't meet each other, so they are copied only as
+    often as the others need.
+    """
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / TILE_SETS), F.ceil(size / TILE_ELEMENTS)).cast("int")
+
+    n, size, main = F.col("n"), F.col("all_size"), F.col("main")
+    small = (n <= TILE_SETS) & (size <= TILE_ELEMENTS)
     cut = (
-        sets.select("item", "size").join(groups, "item")
-        .groupBy("root").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-        .select("root", F.greatest(F.ceil(F.col("size") / TILE_ELEMENTS), F.ceil(F.col("n") / TILE_SETS))
-                .cast("int").alias("tiles"))
+        members.groupBy(group, "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        .groupBy(group).agg(F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"),
+                            F.sum("size").alias("all_size"))
+        .where(n > main["n"])
+        .select(group, F.when(~small, main["label"]).alias("main"),
+                F.when(small, 1).otherwise(blocks(n - main["n"], size - main["size"])).alias("open"),
+                F.when(small, 0).otherwise(blocks(main["n"], main["size"])).alias("settled"))
+    )
+    settled = F.coalesce(F.col("label") == F.col("main"), F.lit(False))
+    place = F.xxhash64("item")
+    own = F.when(settled, F.col("open") + F.pmod(place, F.greatest("settled", F.lit(1)))).otherwise(F.pmod(place, F.col("open")))
+    last = F.when(settled, F.col("open")).otherwise(F.col("open") + F.col("settled")) - 1
+    return (
+        members.join(cut, group)
+        .select(*members.columns, own.cast("int").alias("own"), (F.col("open") + F.col("settled")).alias("blocks"),
+                F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .where("own <> other OR blocks = 1")  # sets of one block meet in its tiles with others
+        .select(*members.columns, F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"))
+    )
+
+
+def open_tiles(shared: SharedKeys, labels: DataFrame, percent: int) -> DataFrame:
+    """The sets that have yet to be compared with others than the heads of their keys, tile by tile.
+
+    ``labels`` has ``item`` and ``label``; sets with the same label needn't be
+    compared, and a set without one has its own.  Returns ``tile_group``,
+    ``tile_a``, ``tile_b``, ``item`` and ``elements``.  Any two sets of different
+    labels with a common key, neither of them its head, and a Jaccard similarity of
+    ``percent`` meet in at least one tile.
+    """
+    labelled = (
+        shared.members.select("key", "item").join(labels, "item", "left")
+        .select("key", "item", F.coalesce("label", "item").alias("label"))
+    )
+    apart = labelled.groupBy("key").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    left = stored(
+        labelled.join(apart.select("key"), "key").join(shared.sets.select("item", "size"), "item"), "open-members"
+    )
+    links = (
+        _tiled(left, "key").select(F.xxhash64("key", "tile_a", "tile_b").alias("cell"), "item", "size", "label")
+        .join(shared.sets.select("item", "sketch"), "item")
+        .repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(lambda batches: _links_by_cell(batches, percent), "a bigint, b bigint")
     )
-    own = F.pmod(F.xxhash64("item"), F.col("tiles")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    groups = connected_components(links).withColumnRenamed("root", "tile_group")
+    members = left.select("item", "size", "label").distinct().join(groups, "item")
     return (
-        sets.select("item", "elements").join(groups.join(cut, "root"), "item")
-        .select("item", "elements", "root", "tiles", own.alias("own"), other.alias("other"))
-        .select(F.col("root").alias("tile_group"), F.least("own", "other").alias("tile_a"),
-                F.greatest("own", "other").alias("tile_b"), "item", "elements")
+        _tiled(members, "tile_group").join(shared.sets.select("item", "elements"), "item")
+        .select("tile_group", "tile_a", "tile_b", "item", "elements")
     )
 
 

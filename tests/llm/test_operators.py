@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicsift.llm import (
-    decontaminate, licenses, linededup, lm, neardups, packing, pii, quality, tokenfiles, toxicity,
+    decontaminate, licenses, linededup, lm, neardups, packing, pii, quality, setjoin, tokenfiles, toxicity,
 )
 
 SCHEMA = "doc_id bigint, text string, item bigint, key string, sketch string"
@@ -93,6 +93,35 @@ def test_line_dedup_equals_all_pairs(docs, texts):
     assert {r.doc_id: r.text for r in result.collect()} == want
 
 
+def test_joins_equal_all_pairs_over_many_tiles(docs, texts, monkeypatch):
+    monkeypatch.setattr(setjoin, "TILE_SETS", 2)
+    test_near_duplicates_equal_all_pairs(docs, texts, 3, 60)
+    test_line_dedup_equals_all_pairs(docs, texts)
+
+
+def test_near_copies_are_not_copied_over_tiles(spark, monkeypatch):
+    """A large group of near copies is settled by a few of its sets, whatever the size of a tile."""
+    rng, dealt = random.Random(7), []
+    base = [f"word{i}" for i in range(200)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        words[rng.randrange(200)] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(setjoin, "TILE_SETS", 8)
+    tiles = neardups.open_tiles
+
+    def counted(*args):
+        found = tiles(*args)
+        dealt.append(found.count())
+        return found
+
+    monkeypatch.setattr(neardups, "open_tiles", counted)
+    got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert dealt[0] < len(rows)
+
+
 def test_decontamination_equals_exact_containment(spark, docs, texts):
     long = texts[74].split()
     items = {0: " ".join(long[100:130]), 1: " ".join(long[5:40]).upper(), 2: "too short", 3: None, 4: texts[3], 5: texts[3],
