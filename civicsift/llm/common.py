@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: bounded key filters."""
+"""Helpers shared by the corpus operators: row keys and bounded key filters."""
 
 from __future__ import annotations
 
@@ -6,11 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsift.session import stored
+
 FILTER_BITS = 1 << 26  # size of a key filter: 8 MB, whatever the number of keys
 _PROBES = (0, 19, 38)  # a key has three bits, found from the key shifted by so many
 _BLOCK_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 
 
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number of its own for every row, as ids may be missing or repeated."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def key_filter(keys: DataFrame, column: str = "key") -> np.ndarray:
     """A Bloom filter of fixed size with the values of a bigint column.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.common import key_filter, may_contain
+from civicsift.llm.common import ROW_KEY, key_filter, may_contain, with_row_keys
 from civicsift.llm.tokens import PUNCTUATION, shingles, signed, slices, words
 from civicsift.session import stored
 
@@ -83,8 +83,14 @@ def contaminated(
     Words are runs of letters and digits, without case of A-Z.  An item with
     fewer words than a shingle says too little and is never found, nor is a NULL
     or empty one.  Of items with the same shingles the smallest item_id stands
-    for all.  Rows with the same doc_id count as one document.
+    for all.  Every row is a document of its own, whatever its doc_id.
     """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias(ROW_KEY))
+    return _contaminated_rows(numbered, items, shingle_words, containment_percent).drop(ROW_KEY)
+
+
+def _contaminated_rows(docs: DataFrame, items: DataFrame, shingle_words: int, containment_percent: int) -> DataFrame:
+    """As :func:`contaminated`, from rows with keys and with the key of each row."""
     wanted = stored(item_shingles(items, shingle_words, containment_percent), "item-shingles")
     in_sketch, in_items = key_filter(wanted.where("in_sketch")), key_filter(wanted)
 
@@ -96,17 +102,23 @@ def contaminated(
             candidate[doc[may_contain(in_sketch, found)]] = True
             keep = np.flatnonzero(candidate[doc])
             keep = keep[may_contain(in_items, found[keep])]
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(doc[keep])), "key": signed(found[keep])})
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(pa.array(doc[keep])),
+                ROW_KEY: batch.column(ROW_KEY).take(pa.array(doc[keep])), "key": signed(found[keep]),
+            })
 
+    found = stored(
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), ROW_KEY, "text")
+        .mapInArrow(hits, f"doc_id bigint, {ROW_KEY} bigint, key bigint"),
+        "item-hits",
+    )
     return (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .mapInArrow(hits, "doc_id bigint, key bigint")
-        .join(wanted, "key")
-        .dropDuplicates(["doc_id", "item_id", "key"])
-        .groupBy("doc_id", "item_id", "size")
+        found.join(wanted, "key")
+        .dropDuplicates([ROW_KEY, "item_id", "key"])
+        .groupBy(ROW_KEY, "doc_id", "item_id", "size")
         .agg(F.count("*").alias("shared"), F.max("in_sketch").alias("in_sketch"))
         .where(F.col("in_sketch") & (100 * F.col("shared") >= containment_percent * F.col("size")))
-        .select("doc_id", "item_id", "shared", F.col("size").cast("bigint").alias("size"),
+        .select(ROW_KEY, "doc_id", "item_id", "shared", F.col("size").cast("bigint").alias("size"),
                 (F.col("shared") / F.col("size")).alias("containment"))
     )
 
@@ -115,7 +127,7 @@ def remove_contaminated(
     docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
     containment_percent: int = CONTAINMENT_PERCENT,
 ) -> DataFrame:
-    """``docs`` without the documents that hold a test item; rows with a NULL doc_id are judged together."""
-    found = contaminated(docs, items, shingle_words, containment_percent)
-    found = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """``docs`` without the documents that hold a test item; every row is judged by its own text."""
+    numbered = with_row_keys(docs)
+    found = _contaminated_rows(numbered, items, shingle_words, containment_percent)
+    return numbered.join(found, ROW_KEY, "left_anti").select(*docs.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicsift.llm.common import ROW_KEY, with_row_keys
 from civicsift.llm.setjoin import Sets, Tile, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import NEW_LINE, Words, mix, ranks, shingles, signed, slices, words
 from civicsift.session import stored
@@ -105,11 +106,11 @@ def _earliest_matches(tile: Tile, percent: int) -> list[tuple[int, int]]:
 def repeated_lines(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold_percent: int = THRESHOLD_PERCENT
 ) -> DataFrame:
-    """Lines that an earlier line matches: ``doc_id`` and ``lines``, their sorted numbers from 0.
+    """Lines that an earlier line matches: the row's key and ``lines``, their sorted numbers from 0.
 
-    Lines are in order of doc_id (NULL first), then of place.  See :func:`dedup_lines`.
+    ``docs`` has row keys.  Lines are in order of doc_id (NULL first), row key and place.  See :func:`dedup_lines`.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(ROW_KEY).alias("row"), "text")
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -117,6 +118,7 @@ def repeated_lines(
             long = np.diff(w.first) >= shingle_words
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(text[long])),
+                "row": batch.column("row").take(pa.array(text[long])),
                 "line": number[long], "item": signed(line_ids(w)[long]),
             })
 
@@ -138,8 +140,8 @@ def repeated_lines(
             owner = np.repeat(np.arange(len(sizes)), prefix)
             yield Sets(line_ids(w), tokens, begin, tokens[begin[owner] + ranks(prefix)], owner)
 
-    lines = stored(docs.mapInArrow(occurrences, "doc_id bigint, line bigint, item bigint"), "lines")
-    firsts = lines.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"))
+    lines = stored(docs.mapInArrow(occurrences, "doc_id bigint, row bigint, line bigint, item bigint"), "lines")
+    firsts = lines.groupBy("item").agg(F.min(F.struct("doc_id", "row", "line")).alias("at"), F.count("*").alias("n"))
     places = firsts.select("item", "at")
     shared = shared_keys(docs.select("text"), read_sets, places)
     near_heads = similar_heads(shared, threshold_percent)  # a head is the earliest line of its key
@@ -147,27 +149,28 @@ def repeated_lines(
     tiles = open_tiles(shared, settled, threshold_percent).join(places, "item")
 
     def matches(key: tuple, table: pa.Table) -> pa.Table:
-        doc, line = table.column("at").combine_chunks().flatten()
-        order = np.lexsort((line.to_numpy(), pc.fill_null(doc, np.iinfo(np.int64).min).to_numpy()))
+        doc, row, line = table.column("at").combine_chunks().flatten()
+        order = np.lexsort((line.to_numpy(), row.to_numpy(), pc.fill_null(doc, np.iinfo(np.int64).min).to_numpy()))
         items, elements = table.column("item"), table.column("elements").take(pa.array(order))
         found = _earliest_matches(Tile(elements.to_pylist()), threshold_percent)
         later = pa.array([order[y] for y, _ in found], pa.int64())
         earlier = pa.array([order[x] for _, x in found], pa.int64())
-        return pa.table({"item": items.take(later), "doc_id": doc.take(earlier), "line": line.take(earlier)})
+        return pa.table({"item": items.take(later), "doc_id": doc.take(earlier), "row": row.take(earlier),
+                         "line": line.take(earlier)})
 
     near = (
         tiles.groupBy("tile_group", "tile_a", "tile_b")
-        .applyInArrow(matches, "item bigint, doc_id bigint, line bigint")
+        .applyInArrow(matches, "item bigint, doc_id bigint, row bigint, line bigint")
         .unionByName(near_heads.join(places.withColumnRenamed("item", "head"), "head").select("item", "at.*"))
-        .groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("match"))
+        .groupBy("item").agg(F.min(F.struct("doc_id", "row", "line")).alias("match"))
     )
     again = (
         firsts.join(near, "item", "left").where("n > 1 OR match IS NOT NULL")
         .select("item", F.least("at", F.coalesce("match", "at")).alias("kept"))
     )
     return (
-        lines.join(again, "item").where(F.struct("doc_id", "line") > F.col("kept"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        lines.join(again, "item").where(F.struct("doc_id", "row", "line") > F.col("kept"))
+        .groupBy(F.col("row").alias(ROW_KEY)).agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
 
 
@@ -180,8 +183,8 @@ def dedup_lines(
     column ``removed_lines``, the number of lines taken out.  Lines are split at
     new lines; they match if the Jaccard similarity of their word shingles
     reaches the threshold.  A line with fewer words than a shingle always stays.
-    NULL and empty texts stay as they are.  Rows that share a doc_id count as one
-    document: what one of them repeats of itself goes, and equal rows stay equal.
+    NULL and empty texts stay as they are.  Every row is a document of its own,
+    whether or not its doc_id is NULL or found in other rows.
     """
 
     def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
@@ -194,12 +197,10 @@ def dedup_lines(
         return pa.array(out, pa.string())
 
     cut = F.arrow_udf(without, T.StringType())
-    gone = repeated_lines(docs, shingle_words, threshold_percent).select(
-        F.col("doc_id").alias("_gone_id"), F.col("lines").alias("_gone_lines")
-    )
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone_id"]), "left")
-    shortened = F.when(F.col("_gone_lines").isNull(), docs["text"]).otherwise(cut(docs["text"], F.col("_gone_lines")))
-    return joined.select(
-        *[shortened.alias("text") if c == "text" else docs[c] for c in docs.columns],
+    numbered = with_row_keys(docs)
+    gone = repeated_lines(numbered, shingle_words, threshold_percent).withColumnRenamed("lines", "_gone_lines")
+    shortened = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(cut("text", "_gone_lines"))
+    return numbered.join(gone, ROW_KEY, "left").select(
+        *[shortened.alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.size("_gone_lines"), F.lit(0)).cast("bigint").alias("removed_lines"),
     )

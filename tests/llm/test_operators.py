@@ -132,6 +132,19 @@ def test_decontamination_equals_exact_containment(spark, docs, texts):
     assert want and {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    rng = random.Random(11)
+    first, second, third, leak = (prose(rng, 30) for _ in range(4))
+    for doc_id in (None, 7):
+        rows = [(doc_id, f"{first}\n{first}"), (doc_id, f"{second}\n{third}"), (doc_id, leak)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        assert {r.text for r in linededup.dedup_lines(docs).collect()} == {first, f"{second}\n{third}", leak}
+        items = spark.createDataFrame([(1, leak)], "item_id bigint, text string")
+        left = decontaminate.remove_contaminated(docs, items)
+        assert left.columns == docs.columns
+        assert {r.text for r in left.collect()} == {text for _, text in rows[:2]}
+
+
 def test_language_model_counts_and_probabilities(docs, texts):
     got = {r.doc_id: r for r in lm.text_scores(docs, F.col("doc_id") % 4 != 0).collect()}
     tokens = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
