@@ -23,14 +23,17 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
-CHUNK_BYTES = 4096
+CHUNK_BYTES = 1024
 LEVEL = 3
-MAX_BAD_CHUNKS = 0.5  # share of a document's chunks that may lie outside their band
+
+#: Share of chunks that may lie outside their band, for texts of at least so many bytes.
+MAX_BAD_CHUNKS = ((0, 0.0), (8192, 0.125), (65536, 0.05))
 
 #: Accepted compression ratios (lowest, highest) for texts of at least so many bytes.
 BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.2), (1024, 1.4, 3.5), (4096, 1.5, 3.8), (16384, 1.6, 4.2), (65536, 1.6, 4.6))
 
 _LIMITS = np.array(BANDS)
+_MAX_BAD = np.array(MAX_BAD_CHUNKS)
 
 
 def in_band(size: np.ndarray, ratio: np.ndarray) -> np.ndarray:
@@ -39,16 +42,25 @@ def in_band(size: np.ndarray, ratio: np.ndarray) -> np.ndarray:
     return (ratio >= band[:, 1]) & (ratio <= band[:, 2])
 
 
+def few_bad_chunks(size: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Whether texts of ``size`` bytes may have a share ``bad`` of chunks outside their band."""
+    return bad <= _MAX_BAD[np.searchsorted(_MAX_BAD[:, 0], size, side="right") - 1, 1]
+
+
 def _ratios(data: memoryview, compress: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Compression ratio of a text, and the share of its full chunks outside their band."""
+    """Compression ratio of a text, and the share of its chunks outside their band.
+
+    The last chunk ends with the text and may overlap the one before; a text
+    shorter than a chunk is one itself.
+    """
     size = len(data)
     if size == 0:
         return 0.0, 0.0
     ratio = size / len(compress.compress(data))
-    starts = range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES) if size >= 2 * CHUNK_BYTES else ()
-    chunks = np.array([CHUNK_BYTES / len(compress.compress(data[i : i + CHUNK_BYTES])) for i in starts])
-    bad = 1 - in_band(np.full(len(chunks), CHUNK_BYTES), chunks).mean() if len(chunks) else 0.0
-    return ratio, float(bad)
+    length = min(size, CHUNK_BYTES)
+    starts = [*range(0, size - length, CHUNK_BYTES), size - length]
+    chunks = np.array([length / len(compress.compress(data[i : i + length])) for i in starts])
+    return ratio, float((~in_band(np.full(len(chunks), length), chunks)).mean())
 
 
 def _repeated_words(w, size: int) -> np.ndarray:
@@ -112,7 +124,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
                 "n_words": n_words, "word_chars": _per_text(starts_char & ~blank, w.bounds),
                 "n_symbols": _per_text(symbol[w.data], w.bounds), "n_dup_lines": dup_lines,
                 "n_repeat_words": repeated, "base_failed": failed, "ratio": ratio, "bad_chunks": bad,
-                "kept": ~failed & in_band(np.diff(w.bounds), ratio) & (bad <= MAX_BAD_CHUNKS),
+                "kept": ~failed & in_band(np.diff(w.bounds), ratio) & few_bad_chunks(np.diff(w.bounds), bad),
             })
 
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(

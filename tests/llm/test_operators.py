@@ -5,6 +5,7 @@ All texts, addresses and numbers here are invented for the tests.
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
@@ -242,6 +243,18 @@ def test_quality_rules(spark, docs, texts):
     assert {r.doc_id: r.kept for r in quality.quality_rules(rows).collect()} == {1: True, 2: False}
 
 
+def test_quality_rules_find_junk_inside_prose(spark):
+    """The junk is random data made up for the test; clean texts of the same lengths stay."""
+    rng, rows = random.Random(2), []
+    varied = lambda n: " ".join("".join(rng.choice("aeiounrstlm") for _ in range(rng.randint(2, 9))) for _ in range(n // 6))[:n]
+    junk = lambda n: base64.b64encode(rng.randbytes(n)).decode()[:n]
+    for size in (3000, 6000, 12000, 82459):
+        rows += [(len(rows), varied(size)), (len(rows) + 1, varied(size // 2) + " " + junk(size // 2))]
+    rows += [(len(rows), varied(8192)), (len(rows) + 1, varied(6000) + " " + junk(2000))]
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {i: i % 2 == 0 for i in range(len(rows))}
+
+
 def test_empty_table(spark, docs, tokenizer):
     none, items = docs.limit(0), docs.limit(0).selectExpr("doc_id AS item_id", "text")
     labels = docs.limit(0).selectExpr("doc_id", "1 AS toxic")
