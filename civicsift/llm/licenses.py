@@ -27,7 +27,8 @@ _V = "(?:version |v ?)?"
 _OR_LATER = "(?: or (?:any )?later)?"
 _GPL = f"(?:gnu |the )*general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
 _LGPL = f"(?:gnu |the )*(?:lesser|library) general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
-_CC = "(?:creative commons |cc )"
+_CC_NAMES = ("creative commons ", "cc ")
+_CC = f"(?:{'|'.join(_CC_NAMES)})"
 _BY, _SA, _NC, _ND = "(?:by|attribution)", " (?:sa|share ?alike)", " (?:nc|non ?commercial)", " (?:nd|no ?derivatives|no ?derivs)"
 _INTERNATIONAL = "(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?"
 
@@ -36,72 +37,73 @@ SIGNATURES = (
     ("Apache-1.0", "apache", f"apache (?:software )?licen[cs]e {_V}1 0", "apache org licenses license 1 0"),
     ("Apache-1.1", "apache", f"apache (?:software )?licen[cs]e {_V}1 1", "apache org licenses license 1 1"),
     ("Apache-2.0", "apache", f"apache (?:software )?(?:licen[cs]e )?{_V}2(?: 0)?", "apache org licenses license 2 0"),
-    ("MIT", "mit", "(?:the )?mit licen[cs]e", "opensource org licenses mit"),
+    ("MIT", "mit licen", "(?:the )?mit licen[cs]e", "opensource org licenses mit"),
     ("MIT", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit license org"),
-    ("MIT-0", "mit", "mit no attribution", "opensource org licenses mit 0"),
-    ("ISC", "isc", "isc licen[cs]e", "opensource org licenses isc"),
+    ("MIT-0", "mit no attribution", "mit no attribution", "opensource org licenses mit 0"),
+    ("ISC", "isc licen", "isc licen[cs]e", "opensource org licenses isc"),
     ("ISC", "hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc org licenses"),
     ("0BSD", "bsd", "(?:zero clause bsd|bsd zero clause|0bsd)", "opensource org licenses 0bsd"),
     ("BSD-2-Clause", "bsd", "(?:(?:simplified|freebsd|2 clause|two clause) bsd|bsd 2 clause)(?: licen[cs]e)?", "opensource org licenses bsd 2 clause"),
     ("BSD-3-Clause", "bsd", "(?:(?:new|revised|modified|3 clause|three clause) bsd|bsd 3 clause)(?: licen[cs]e)?", "opensource org licenses bsd 3 clause"),
     ("BSD-4-Clause", "bsd", "(?:(?:original|old|4 clause|four clause) bsd|bsd 4 clause)(?: licen[cs]e)?", "spdx org licenses bsd 4 clause"),
-    ("BSD-3-Clause", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted", "opensource org licenses bsd license"),
-    ("GPL-1.0", "general public", f"{_GPL}1(?: 0)?{_OR_LATER}", "gnu org licenses gpl 1 0"),
-    ("GPL-2.0", "general public", f"{_GPL}2(?: 0)?{_OR_LATER}", "gnu org licenses gpl 2 0"),
+    ("BSD-3-Clause", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted", "opensource org licenses bsd license"),
+    ("GPL-1.0", "general public licen", f"{_GPL}1(?: 0)?{_OR_LATER}", "gnu org licenses gpl 1 0"),
+    ("GPL-2.0", "general public licen", f"{_GPL}2(?: 0)?{_OR_LATER}", "gnu org licenses gpl 2 0"),
     ("GPL-2.0", "gpl", "(?:gnu )?gpl ?v? ?2(?: 0)?", "gnu org licenses old licenses gpl 2 0"),
-    ("GPL-3.0", "general public", f"{_GPL}3(?: 0)?{_OR_LATER}", "gnu org licenses gpl 3 0"),
+    ("GPL-3.0", "general public licen", f"{_GPL}3(?: 0)?{_OR_LATER}", "gnu org licenses gpl 3 0"),
     ("GPL-3.0", "gpl", "(?:gnu )?gpl ?v? ?3(?: 0)?", "gnu org copyleft gpl"),
-    ("LGPL-2.0", "general public", f"{_LGPL}2(?: 0)?{_OR_LATER}", "gnu org licenses lgpl 2 0"),
-    ("LGPL-2.1", "general public", f"{_LGPL}2 1{_OR_LATER}", "gnu org licenses lgpl 2 1"),
-    ("LGPL-3.0", "general public", f"{_LGPL}3(?: 0)?{_OR_LATER}", "gnu org licenses lgpl 3 0"),
+    ("LGPL-2.0", "general public licen", f"{_LGPL}2(?: 0)?{_OR_LATER}", "gnu org licenses lgpl 2 0"),
+    ("LGPL-2.1", "general public licen", f"{_LGPL}2 1{_OR_LATER}", "gnu org licenses lgpl 2 1"),
+    ("LGPL-3.0", "general public licen", f"{_LGPL}3(?: 0)?{_OR_LATER}", "gnu org licenses lgpl 3 0"),
     ("LGPL-3.0", "lgpl", "(?:gnu )?lgpl ?v? ?3(?: 0)?", "gnu org copyleft lesser"),
-    ("AGPL-3.0", "affero", f"(?:gnu )?affero general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}3(?: 0)?{_OR_LATER}", "gnu org licenses agpl 3 0"),
+    ("AGPL-3.0", "affero general public licen", f"(?:gnu )?affero general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}3(?: 0)?{_OR_LATER}", "gnu org licenses agpl 3 0"),
     ("AGPL-3.0", "agpl", "(?:gnu )?agpl ?v? ?3(?: 0)?", "opensource org licenses agpl"),
-    ("GFDL-1.2", "free documentation", f"gnu free documentation licen[cs]e {_V}1 2", "gnu org licenses fdl 1 2"),
-    ("GFDL-1.3", "free documentation", f"gnu free documentation licen[cs]e {_V}1 3", "gnu org licenses fdl 1 3"),
-    ("MPL-1.1", "mozilla", f"mozilla public licen[cs]e {_V}1 1", "mozilla org mpl 1 1"),
-    ("MPL-2.0", "mozilla", f"mozilla public licen[cs]e {_V}2(?: 0)?", "mozilla org mpl 2 0"),
-    ("EPL-1.0", "eclipse", f"eclipse public licen[cs]e {_V}1(?: 0)?", "eclipse org legal epl v10"),
-    ("EPL-2.0", "eclipse", f"eclipse public licen[cs]e {_V}2(?: 0)?", "eclipse org legal epl 2 0"),
-    ("EDL-1.0", "eclipse", f"eclipse distribution licen[cs]e {_V}1(?: 0)?", "eclipse org org documents edl v10"),
-    ("CDDL-1.0", "common development", f"common development and distribution licen[cs]e(?: cddl)? {_V}1 0", "opensource org licenses cddl 1 0"),
-    ("CDDL-1.1", "common development", f"common development and distribution licen[cs]e(?: cddl)? {_V}1 1", "glassfish java net public cddl gplv2"),
-    ("CPL-1.0", "common public", f"common public licen[cs]e {_V}1(?: 0)?", "opensource org licenses cpl1 0"),
-    ("CPAL-1.0", "common public attribution", f"common public attribution licen[cs]e {_V}1(?: 0)?", "opensource org licenses cpal 1 0"),
-    ("EUPL-1.1", "european union", f"european union public licen[cs]e(?: eupl)? {_V}1 1", "opensource org licenses eupl 1 1"),
-    ("EUPL-1.2", "european union", f"european union public licen[cs]e(?: eupl)? {_V}1 2", "opensource org licenses eupl 1 2"),
-    ("Artistic-1.0", "artistic", f"artistic licen[cs]e {_V}1(?: 0)?", "opensource org licenses artistic 1 0"),
-    ("Artistic-2.0", "artistic", f"artistic licen[cs]e {_V}2(?: 0)?", "opensource org licenses artistic 2 0"),
-    ("BSL-1.0", "boost", f"boost software licen[cs]e(?: {_V}1(?: 0)?)?", "boost org license 1 0"),
-    ("BUSL-1.1", "business source", f"business source licen[cs]e(?: {_V}1 1)?", "mariadb com bsl11"),
-    ("SSPL-1.0", "server side", f"server side public licen[cs]e(?: {_V}1)?", "mongodb com licensing server side public license"),
-    ("Elastic-2.0", "elastic", f"elastic licen[cs]e {_V}2(?: 0)?", "elastic co licensing elastic license"),
+    ("GFDL-1.2", "free documentation licen", f"gnu free documentation licen[cs]e {_V}1 2", "gnu org licenses fdl 1 2"),
+    ("GFDL-1.3", "free documentation licen", f"gnu free documentation licen[cs]e {_V}1 3", "gnu org licenses fdl 1 3"),
+    ("MPL-1.1", "mozilla public licen", f"mozilla public licen[cs]e {_V}1 1", "mozilla org mpl 1 1"),
+    ("MPL-2.0", "mozilla public licen", f"mozilla public licen[cs]e {_V}2(?: 0)?", "mozilla org mpl 2 0"),
+    ("EPL-1.0", "eclipse public licen", f"eclipse public licen[cs]e {_V}1(?: 0)?", "eclipse org legal epl v10"),
+    ("EPL-2.0", "eclipse public licen", f"eclipse public licen[cs]e {_V}2(?: 0)?", "eclipse org legal epl 2 0"),
+    ("EDL-1.0", "eclipse distribution licen", f"eclipse distribution licen[cs]e {_V}1(?: 0)?", "eclipse org org documents edl v10"),
+    ("CDDL-1.0", "common development and distribution licen", f"common development and distribution licen[cs]e(?: cddl)? {_V}1 0", "opensource org licenses cddl 1 0"),
+    ("CDDL-1.1", "common development and distribution licen", f"common development and distribution licen[cs]e(?: cddl)? {_V}1 1", "glassfish java net public cddl gplv2"),
+    ("CPL-1.0", "common public licen", f"common public licen[cs]e {_V}1(?: 0)?", "opensource org licenses cpl1 0"),
+    ("CPAL-1.0", "common public attribution licen", f"common public attribution licen[cs]e {_V}1(?: 0)?", "opensource org licenses cpal 1 0"),
+    ("EUPL-1.1", "european union public licen", f"european union public licen[cs]e(?: eupl)? {_V}1 1", "opensource org licenses eupl 1 1"),
+    ("EUPL-1.2", "european union public licen", f"european union public licen[cs]e(?: eupl)? {_V}1 2", "opensource org licenses eupl 1 2"),
+    ("Artistic-1.0", "artistic licen", f"artistic licen[cs]e {_V}1(?: 0)?", "opensource org licenses artistic 1 0"),
+    ("Artistic-2.0", "artistic licen", f"artistic licen[cs]e {_V}2(?: 0)?", "opensource org licenses artistic 2 0"),
+    ("BSL-1.0", "boost software licen", f"boost software licen[cs]e(?: {_V}1(?: 0)?)?", "boost org license 1 0"),
+    ("BUSL-1.1", "business source licen", f"business source licen[cs]e(?: {_V}1 1)?", "mariadb com bsl11"),
+    ("SSPL-1.0", "server side public licen", f"server side public licen[cs]e(?: {_V}1)?", "mongodb com licensing server side public license"),
+    ("Elastic-2.0", "elastic licen", f"elastic licen[cs]e {_V}2(?: 0)?", "elastic co licensing elastic license"),
     ("Zlib", "zlib", "zlib(?: libpng)? licen[cs]e", "opensource org licenses zlib"),
-    ("Libpng", "libpng", "(?:png reference library|libpng) licen[cs]e", "libpng org pub png src libpng license"),
+    ("Libpng", "libpng licen", "libpng licen[cs]e", "libpng org pub png src libpng license"),
+    ("Libpng", "png reference library licen", "png reference library licen[cs]e", "spdx org licenses libpng"),
     ("Unlicense", "unlicense", "(?:the )?unlicense", "unlicense org"),
     ("Unlicense", "public domain", "free and unencumbered software released into the public domain", "spdx org licenses unlicense"),
-    ("WTFPL", "public license", "do what the fuck you want to public licen[cs]e", "wtfpl net"),
+    ("WTFPL", "do what the fuck you want", "do what the fuck you want to public licen[cs]e", "wtfpl net"),
     ("CC0-1.0", "cc0", f"cc0(?: {_V}1 0)?(?: universal)?", "creativecommons org publicdomain zero 1 0"),
     ("PDM-1.0", "public domain", "public domain mark(?: 1 0)?", "creativecommons org publicdomain mark 1 0"),
-    ("PSF-2.0", "python software", f"python software foundation licen[cs]e(?: {_V}2)?", "python org psf license"),
-    ("Python-2.0", "python", f"python licen[cs]e {_V}2(?: 0)?", "docs python org license"),
-    ("PHP-3.01", "php", f"php licen[cs]e {_V}3 01", "php net license 3 01"),
-    ("Ruby", "ruby", "ruby licen[cs]e", "ruby lang org en about license"),
-    ("PostgreSQL", "postgresql", "postgresql licen[cs]e", "opensource org licenses postgresql"),
-    ("OpenSSL", "openssl", "openssl licen[cs]e", "openssl org source license"),
-    ("NCSA", "ncsa", "(?:university of illinois )?ncsa open source licen[cs]e", "opensource org licenses ncsa"),
-    ("UPL-1.0", "universal permissive", f"universal permissive licen[cs]e(?: {_V}1 0)?", "oss oracle com licenses upl"),
-    ("MS-PL", "microsoft", "microsoft public licen[cs]e", "opensource org licenses ms pl"),
-    ("MS-RL", "microsoft", "microsoft reciprocal licen[cs]e", "opensource org licenses ms rl"),
-    ("OSL-3.0", "open software", f"open software licen[cs]e {_V}3(?: 0)?", "opensource org licenses osl 3 0"),
-    ("AFL-3.0", "academic free", f"academic free licen[cs]e {_V}3(?: 0)?", "opensource org licenses afl 3 0"),
-    ("OFL-1.1", "open font", f"(?:sil )?open font licen[cs]e {_V}1 1", "scripts sil org ofl"),
-    ("ODbL-1.0", "open database", f"open (?:data commons open )?database licen[cs]e(?: {_V}1 0)?", "opendatacommons org licenses odbl"),
-    ("ODC-By-1.0", "open data commons", f"open data commons attribution licen[cs]e(?: {_V}1 0)?", "opendatacommons org licenses by"),
+    ("PSF-2.0", "python software foundation licen", f"python software foundation licen[cs]e(?: {_V}2)?", "python org psf license"),
+    ("Python-2.0", "python licen", f"python licen[cs]e {_V}2(?: 0)?", "docs python org license"),
+    ("PHP-3.01", "php licen", f"php licen[cs]e {_V}3 01", "php net license 3 01"),
+    ("Ruby", "ruby licen", "ruby licen[cs]e", "ruby lang org en about license"),
+    ("PostgreSQL", "postgresql licen", "postgresql licen[cs]e", "opensource org licenses postgresql"),
+    ("OpenSSL", "openssl licen", "openssl licen[cs]e", "openssl org source license"),
+    ("NCSA", "ncsa open source licen", "(?:university of illinois )?ncsa open source licen[cs]e", "opensource org licenses ncsa"),
+    ("UPL-1.0", "universal permissive licen", f"universal permissive licen[cs]e(?: {_V}1 0)?", "oss oracle com licenses upl"),
+    ("MS-PL", "microsoft public licen", "microsoft public licen[cs]e", "opensource org licenses ms pl"),
+    ("MS-RL", "microsoft reciprocal licen", "microsoft reciprocal licen[cs]e", "opensource org licenses ms rl"),
+    ("OSL-3.0", "open software licen", f"open software licen[cs]e {_V}3(?: 0)?", "opensource org licenses osl 3 0"),
+    ("AFL-3.0", "academic free licen", f"academic free licen[cs]e {_V}3(?: 0)?", "opensource org licenses afl 3 0"),
+    ("OFL-1.1", "open font licen", f"(?:sil )?open font licen[cs]e {_V}1 1", "scripts sil org ofl"),
+    ("ODbL-1.0", "database licen", f"open (?:data commons open )?database licen[cs]e(?: {_V}1 0)?", "opendatacommons org licenses odbl"),
+    ("ODC-By-1.0", "open data commons attribution licen", f"open data commons attribution licen[cs]e(?: {_V}1 0)?", "opendatacommons org licenses by"),
     ("PDDL-1.0", "public domain", "public domain dedication and licen[cs]e", "opendatacommons org licenses pddl"),
-    ("CDLA-Permissive-2.0", "community data", f"community data licen[cs]e agreement permissive(?: {_V}2 0)?", "cdla dev permissive 2 0"),
-    ("OGL-UK-3.0", "open government", f"open government licen[cs]e(?: {_V}3(?: 0)?)?", "nationalarchives gov uk doc open government licence version 3"),
-    ("OpenRAIL-M", "rail", "(?:creativeml )?open ?rail m(?: licen[cs]e)?", "huggingface co spaces compvis stable diffusion license"),
+    ("CDLA-Permissive-2.0", "community data licen", f"community data licen[cs]e agreement permissive(?: {_V}2 0)?", "cdla dev permissive 2 0"),
+    ("OGL-UK-3.0", "open government licen", f"open government licen[cs]e(?: {_V}3(?: 0)?)?", "nationalarchives gov uk doc open government licence version 3"),
+    ("OpenRAIL-M", "rail m", "(?:creativeml )?open ?rail m(?: licen[cs]e)?", "huggingface co spaces compvis stable diffusion license"),
 )
 
 #: Creative Commons licenses: the letters of each and how its name goes on after "Creative Commons".
@@ -114,14 +116,14 @@ _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 #: Label, keyword and signature of notices that name no exact license.
 FAMILIES = (
     ("apache", "apache", "apache (?:software )?licen[cs]e"),
-    ("gpl", "general public", "(?:gnu )?general public licen[cs]e"),
+    ("gpl", "general public licen", "(?:gnu )?general public licen[cs]e"),
     ("gpl", "gpl", "(?:gnu )?gpl"),
-    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
-    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
+    ("lgpl", "general public licen", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("agpl", "affero general public licen", "(?:gnu )?affero general public licen[cs]e"),
     ("bsd", "bsd", "bsd (?:style )?licen[cs]e"),
-    ("mozilla", "mozilla", "mozilla public licen[cs]e"),
-    ("eclipse", "eclipse", "eclipse public licen[cs]e"),
-    ("artistic", "artistic", "artistic licen[cs]e"),
+    ("mozilla", "mozilla public licen", "mozilla public licen[cs]e"),
+    ("eclipse", "eclipse public licen", "eclipse public licen[cs]e"),
+    ("artistic", "artistic licen", "artistic licen[cs]e"),
     ("creative-commons", "creative commons", "creative commons(?: licen[cs]e)?"),
     ("creative-commons", "cc by", "cc by(?: nc| sa| nd)*"),
     ("public-domain", "public domain", "(?:in|into|to) the public domain"),
@@ -140,7 +142,7 @@ def rules() -> list[tuple[str, int, str, str]]:
     for letters, name in _CREATIVE_COMMONS.items():
         for version in _CC_VERSIONS:
             number = version.replace(".", " ")
-            table.append((f"CC-{letters}-{version}", f" {number} ", f"{_CC}{name} {_V}{number}{_INTERNATIONAL}",
+            table.append((f"CC-{letters}-{version}", f"{number} ", f"{_CC}{name} {_V}{number}{_INTERNATIONAL}",
                           f"creativecommons org licenses {_words(letters)} {number}"))
     out = []
     for spdx in dict.fromkeys(row[0] for row in table):
@@ -150,11 +152,19 @@ def rules() -> list[tuple[str, int, str, str]]:
     return out + [(label, FAMILY, keyword, pattern) for label, keyword, pattern in FAMILIES]
 
 
+def _gates() -> tuple[str, ...]:
+    """Words of which every match of every rule has one: the keywords, but for those that contain another.
+
+    Most keywords contain "licen".  That of a Creative Commons name is a version
+    number, found in many texts, so the start of the name stands for it.
+    """
+    versions = {f"{version.replace('.', ' ')} " for version in _CC_VERSIONS}
+    found = {"licen", *(f" {name}" for name in _CC_NAMES), *(keyword for _, _, keyword, _ in rules())} - versions
+    return tuple(sorted(x for x in found if not any(y in x for y in found - {x})))
+
+
 #: A text without any of these has no detection.
-GATES = ("licen", "copyright", "public domain", "creative commons", "cc by", "cc0", "gpl", " bsd", "hereby granted",
-         "redistribution and use", "mozilla org mpl", "gnu org", "opensource org", "creativecommons org", "proprietary",
-         "cdla dev", "wtfpl", "eclipse org", "python org", "rail m", "apache", "mit no attribution", "mariadb com bsl11",
-         "scripts sil org ofl", "glassfish java net", "oss oracle com")
+GATES = _gates()
 
 
 def _spaces(text: Column) -> Column:

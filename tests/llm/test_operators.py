@@ -231,6 +231,31 @@ def test_license_scan(spark):
     assert all(re.compile(pattern) for _, _, _, pattern in licenses.rules())
 
 
+def examples(parsed):
+    """Texts for all alternatives of a parsed regular expression; what may repeat is there once or as seldom as it may."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [chr(x if str(k) == "LITERAL" else x[0]) for k, x in value]
+            case "BRANCH":
+                more = [x for branch in value[1] for x in examples(branch)]
+            case "SUBPATTERN":
+                more = examples(value[3])
+            case "MAX_REPEAT":
+                more = [*([""] if value[0] == 0 else []), *(x * max(value[0], 1) for x in examples(value[2]))]
+        found = [a + b for a in found for b in more]
+    return found
+
+
+def test_license_rules_pass_their_gate_and_keyword():
+    missed = {(label, text) for label, _, keyword, pattern in licenses.rules() for text in examples(re._parser.parse(pattern))
+              if keyword not in f" {text} " or not any(gate in f" {text} " for gate in licenses.GATES)}
+    assert not missed
+
+
 def test_quality_rules(spark, docs, texts):
     got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
     for i, text in texts.items():
