@@ -111,6 +111,28 @@ def text_blocks(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
+def _answer(key: tuple, table: pa.Table) -> pa.Table:
+    """Add up the counts of a shard; sums over the corpus take eight bytes."""
+    sets = [_numbers(k, "<u8") for k in table.column("keys").to_pylist()]
+    counts = np.concatenate([_numbers(c, "<u4") for c in table.column("counts").to_pylist()])
+    tuning, sizes = table.column("tuning").to_pylist(), [len(k) for k in sets]
+    distinct, of = np.unique(np.concatenate(sets), return_inverse=True)
+    total = np.bincount(of, weights=counts)
+    others = total - np.bincount(of, weights=counts * np.repeat(tuning, sizes))
+    cuts = np.cumsum([0, *sizes])
+    a_word = (distinct & np.uint64(1)) == 0
+    as_bytes = lambda values, a, b: values[of[a:b]].astype("<u8").tobytes()
+    spans = list(zip(tuning, cuts, cuts[1:], strict=False))
+    return pa.table({
+        "shard": table.column("shard"), "block": table.column("block"), "tuning": table.column("tuning"),
+        "counts": pa.array([as_bytes(total, a, b) for _, a, b in spans], pa.binary()),
+        "others": pa.array([as_bytes(others, a, b) if t else None for t, a, b in spans], pa.binary()),
+        "n_tokens": np.full(len(spans), int(total[a_word].sum())),
+        "n_other_tokens": np.full(len(spans), int(others[a_word].sum())),
+        "n_distinct": np.full(len(spans), int((total[a_word] > 0).sum())),
+    })
+
+
 def count_answers(blocks: DataFrame, shards: int) -> DataFrame:
     """Counts of every block's keys over all training texts.
 
@@ -135,31 +157,11 @@ def count_answers(blocks: DataFrame, shards: int) -> DataFrame:
                     "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary()),
                 })
 
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        sets = [_numbers(k, "<u8") for k in table.column("keys").to_pylist()]
-        counts = np.concatenate([_numbers(c, "<u4") for c in table.column("counts").to_pylist()])
-        tuning, sizes = table.column("tuning").to_pylist(), [len(k) for k in sets]
-        distinct, of = np.unique(np.concatenate(sets), return_inverse=True)
-        total = np.bincount(of, weights=counts)
-        others = total - np.bincount(of, weights=counts * np.repeat(tuning, sizes))
-        cuts = np.cumsum([0, *sizes])
-        a_word = (distinct & np.uint64(1)) == 0
-        as_bytes = lambda values, a, b: values[of[a:b]].astype("<u4").tobytes()
-        spans = list(zip(tuning, cuts, cuts[1:], strict=False))
-        return pa.table({
-            "shard": table.column("shard"), "block": table.column("block"), "tuning": table.column("tuning"),
-            "counts": pa.array([as_bytes(total, a, b) for _, a, b in spans], pa.binary()),
-            "others": pa.array([as_bytes(others, a, b) if t else None for t, a, b in spans], pa.binary()),
-            "n_tokens": np.full(len(spans), int(total[a_word].sum())),
-            "n_other_tokens": np.full(len(spans), int(others[a_word].sum())),
-            "n_distinct": np.full(len(spans), int((total[a_word] > 0).sum())),
-        })
-
     return stored(
         blocks.mapInArrow(ask, "shard int, block bigint, tuning boolean, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(answer, "shard int, block bigint, tuning boolean, counts binary, others binary, "
-                              "n_tokens bigint, n_other_tokens bigint, n_distinct bigint"),
+        .applyInArrow(_answer, "shard int, block bigint, tuning boolean, counts binary, others binary, "
+                               "n_tokens bigint, n_other_tokens bigint, n_distinct bigint"),
         "counts",
     )
 
@@ -174,7 +176,7 @@ def _estimates(asked: Keys, counts: np.ndarray, n_tokens: int) -> tuple[np.ndarr
 
 def _in_order(table: pa.Table, column: str) -> np.ndarray:
     table = table.sort_by("shard")
-    return np.concatenate([_numbers(c, "<u4") for c in table.column(column).to_pylist()])
+    return np.concatenate([_numbers(c, "<u8") for c in table.column(column).to_pylist()])
 
 
 def mixture_weights(blocks: DataFrame, answers: DataFrame, n_tokens: int, n_distinct: int) -> np.ndarray:

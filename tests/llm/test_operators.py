@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +162,15 @@ def test_language_model_counts_and_probabilities(docs, texts):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
+def test_language_model_adds_up_large_counts():
+    """Two blocks that each have a word three billion times."""
+    keys, counts = np.array([2], dtype="<u8").tobytes(), np.array([3_000_000_000], dtype="<u4").tobytes()
+    asked = pa.table({"shard": [0, 0], "block": [0, 1], "tuning": [False, True], "keys": [keys] * 2, "counts": [counts] * 2})
+    answers = lm._answer((0,), asked)
+    assert lm._in_order(answers, "counts").tolist() == [6_000_000_000] * 2
+    assert lm._in_order(answers.slice(1), "others").tolist() == [3_000_000_000]
+
+
 def test_packing_uses_every_piece_once(docs, tokenizer, texts):
     rows = packing.pack(packing.token_pieces(docs, tokenizer, capacity=256), capacity=256).collect()
     assert {r.doc_id for r in rows} == set(texts)
