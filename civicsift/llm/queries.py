@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, one function each.
 
-``folder`` holds ``documents.parquet`` and, where needed, ``labels.parquet`` and
-``benchmark.parquet``.  Every function reads all rows and returns one row per
+``folder`` holds ``documents.parquet`` and, where needed, ``labels.parquet``,
+``benchmark.parquet`` and ``pages.parquet``.  Every function reads all rows and returns one row per
 document unless it says otherwise.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.llm import (
-    decontaminate, licenses, linededup, lm, neardups, packing, pii, quality, tokenfiles, toxicity,
+    collocations, decontaminate, licenses, linededup, lm, neardups, packing, periodic, pii, quality, tokenfiles, toxicity, wrappers,
 )
 from civicsift.session import work_folder
 
@@ -99,3 +99,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
     return neardups.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, threshold_percent=90)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``docs``: their number, the longest one, and digests of all runs and of the shortened text."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform(
+        "runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("finer"))
+    ))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.finer")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.expr('1000 * longest.length DIV -longest.finer').alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
