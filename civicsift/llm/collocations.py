@@ -8,7 +8,8 @@ into smaller ones a level down.  When a task holds too much, its largest subtree
 are spilled as sorted runs, and the runs of each prefix are merged in Spark.
 
 Longer phrases follow level by level: a phrase can only be frequent if the phrases
-without its last and without its first word are.
+without its last and without its first word are.  With each phrase goes a mark of one
+text that has it, so that its words are later read from there and not once per task.
 """
 
 from __future__ import annotations
@@ -43,14 +44,22 @@ RUN_ENTRIES = 1 << 21  # phrases merged at a time, about
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
+Run = tuple[np.ndarray, np.ndarray, np.ndarray]  # keys, counts and texts
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> Run:
+    """Distinct keys in order, with the sums of their counts and one of their texts."""
     if len(keys) == 0:
-        return keys, counts
+        return keys, counts, texts
     order = np.argsort(keys, kind="stable")  # quick on runs that are sorted already
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order], first)
+    return keys[first], np.add.reduceat(counts[order], first), texts[order[first]]
+
+
+def _marks(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A hash of a phrase and a text together."""
+    return mix(keys ^ mix(texts.astype(np.uint64)))
 
 
 class PhraseTrie:
@@ -59,40 +68,40 @@ class PhraseTrie:
     def __init__(self, burst: int = BURST, held: int = HELD):
         self.burst, self.limit, self.held = burst, held, 0
         self.begins, self.depths = [0], [0]  # first key and number of leading bits of each container
-        self.parts: list[list[tuple[np.ndarray, np.ndarray]]] = [[]]
+        self.parts: list[list[Run]] = [[]]
 
     def _pack(self, i: int) -> int:
         """Sum up the additions to container ``i``; returns how many keys it has."""
         if len(self.parts[i]) > 1:
-            before = sum(len(k) for k, _ in self.parts[i])
-            keys, counts = zip(*self.parts[i], strict=True)
-            self.parts[i] = [_summed(np.concatenate(keys), np.concatenate(counts))]
+            before = sum(len(run[0]) for run in self.parts[i])
+            self.parts[i] = [_summed(*map(np.concatenate, zip(*self.parts[i], strict=True)))]
             self.held -= before - len(self.parts[i][0][0])
-        return sum(len(k) for k, _ in self.parts[i])
+        return sum(len(run[0]) for run in self.parts[i])
 
     def _split(self, i: int) -> None:
         """Burst container ``i`` into those of the next level."""
-        (keys, counts), depth = self.parts[i][0], self.depths[i] + CELL_BITS
+        run, depth = self.parts[i][0], self.depths[i] + CELL_BITS
         begins = [self.begins[i] + (cell << 64 - depth) for cell in range(1 << CELL_BITS)]
-        cuts = np.searchsorted(keys, np.array(begins[1:], dtype=np.uint64))
-        self.parts[i : i + 1] = [[x] for x in zip(np.split(keys, cuts), np.split(counts, cuts), strict=True)]
+        cuts = np.searchsorted(run[0], np.array(begins[1:], dtype=np.uint64))
+        self.parts[i : i + 1] = [[x] for x in zip(*(np.split(column, cuts) for column in run), strict=True)]
         self.begins[i : i + 1], self.depths[i : i + 1] = begins, [depth] * len(begins)
 
-    def add(self, keys: np.ndarray) -> None:
-        keys, counts = _summed(keys, np.ones(len(keys), dtype=np.int64))
+    def add(self, keys: np.ndarray, texts: np.ndarray) -> None:
+        """Count one more occurrence of each key; ``texts`` are the marks of the texts they are from."""
+        keys, counts, texts = _summed(keys, np.ones(len(keys), dtype=np.int64), texts)
         self.held += len(keys)
         cuts = np.searchsorted(keys, np.array(self.begins + [(1 << 64) - 1], dtype=np.uint64))
         cuts[-1] = len(keys)
         for i in reversed(range(len(self.parts))):  # a burst only moves later containers
             if cuts[i] < cuts[i + 1]:
                 part = slice(cuts[i], cuts[i + 1])
-                self.parts[i].append((keys[part], counts[part]))
-                added = sum(len(k) for k, _ in self.parts[i][1:])
+                self.parts[i].append((keys[part], counts[part], texts[part]))
+                added = sum(len(run[0]) for run in self.parts[i][1:])
                 if added > max(self.burst // 4, len(self.parts[i][0][0])) and self._pack(i) > self.burst:
                     if self.depths[i] < 2 * CELL_BITS:
                         self._split(i)
 
-    def spill(self, everything: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def spill(self, everything: bool = False) -> Iterator[Run]:
         """Take out the largest subtrees as sorted runs, until half of what may be held is free."""
         if not everything and self.held <= self.limit:
             return
@@ -117,6 +126,8 @@ class Phrases:
         ends = np.cumsum(PIECE_END[self.words.data])
         text = np.repeat(np.arange(batch.num_rows), np.diff(self.words.first))
         self.piece = ends[self.words.starts] + text if len(text) else text
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self.words.hashes)])[self.words.first]
+        self.text = (mix(np.diff(sums)) >> np.uint64(48)).astype(np.uint16)[text]  # for each word a mark of its text
 
     def keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Key of the ``size`` words from each word on, and whether they are in one piece."""
@@ -131,7 +142,7 @@ class Phrases:
 
 
 def _frequent(docs: DataFrame, size: int, shorter: np.ndarray | None, min_count: int, parts: int) -> DataFrame:
-    """``key`` and ``f`` of all phrases of ``size`` words that occur ``min_count`` times.
+    """``key``, ``f`` and ``mark`` (with a text that has it) of all phrases of ``size`` words that occur ``min_count`` times.
 
     ``shorter`` is a filter with the frequent phrases of one word less.  The trie's order
     is cut into ``parts`` ranges, a power of two, each of which is merged on its own.
@@ -142,17 +153,12 @@ def _frequent(docs: DataFrame, size: int, shorter: np.ndarray | None, min_count:
         trie = PhraseTrie()
 
         def spilled(everything: bool) -> Iterator[pa.RecordBatch]:
-            for keys, counts in trie.spill(everything):
+            for keys, counts, texts in trie.spill(everything):
                 part = (keys >> shift).astype(np.int64) if parts > 1 else np.zeros(len(keys), dtype=np.int64)
                 begin = np.flatnonzero(np.diff(part, prepend=-1))
-                cuts = [*begin.tolist(), len(keys)]
-                yield pa.record_batch({
-                    "part": part[begin],
-                    "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
-                    "counts": pa.array(
-                        [counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()
-                    ),
-                })
+                columns = {"keys": keys, "counts": counts.astype(np.uint32), "texts": texts}
+                cut = {k: pa.array([x.tobytes() for x in np.split(v, begin[1:])], pa.binary()) for k, v in columns.items()}
+                yield pa.record_batch({"part": part[begin]} | cut)
 
         for batch in slices(batches):
             phrases = Phrases(batch)
@@ -160,23 +166,27 @@ def _frequent(docs: DataFrame, size: int, shorter: np.ndarray | None, min_count:
             if shorter is not None:
                 known = may_contain(shorter, phrases.keys(size - 1)[0])
                 whole &= known[:-1] & known[1:] if len(known) else whole
-            trie.add(keys[whole])
+            trie.add(keys[whole], phrases.text[: len(keys)][whole])
             yield from spilled(False)
         yield from spilled(True)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint32)
-        keys, counts = _summed(keys, counts.astype(np.int64))
+        kinds = {"keys": np.uint64, "counts": np.uint32, "texts": np.uint16}
+        keys, counts, texts = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in kinds.items())
+        keys, counts, texts = _summed(keys, counts.astype(np.int64), texts)
         often = counts >= min_count
-        return pa.table({"key": signed(keys[often]), "f": counts[often]})
+        keys = keys[often]
+        return pa.table({"key": signed(keys), "f": counts[often], "mark": signed(_marks(keys, texts[often]))})
 
-    found = docs.mapInArrow(runs, "part bigint, keys binary, counts binary").groupBy("part").applyInArrow(merge, "key bigint, f bigint")
-    return stored(found, "frequent-phrases")
+    return stored(
+        docs.mapInArrow(runs, "part bigint, keys binary, counts binary, texts binary")
+        .groupBy("part").applyInArrow(merge, "key bigint, f bigint, mark bigint"),
+        "frequent-phrases",
+    )
 
 
 def _named(docs: DataFrame, wanted: np.ndarray, max_words: int) -> DataFrame:
-    """Language, text and parts of the phrases that a key filter has, once per task that meets them.
+    """Language, words and parts of phrases, read where a key filter has the phrase and the text together.
 
     ``cuts`` are the keys of the first k words and of the rest, for each k.
     """
@@ -190,7 +200,7 @@ def _named(docs: DataFrame, wanted: np.ndarray, max_words: int) -> DataFrame:
             rows = []
             for size in range(2, max_words + 1):
                 own, whole = keys[size]
-                at = np.flatnonzero(whole & may_contain(wanted, own))
+                at = np.flatnonzero(whole & may_contain(wanted, _marks(own, phrases.text[: len(own)])))
                 _, once = np.unique(own[at], return_index=True)
                 for i in at[once].tolist():
                     if (key := int(own[i])) not in seen:
@@ -244,9 +254,9 @@ def collocations(
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
-    longer = counts.join(levels[0].select("key"), "key", "left_anti")
     found = stored(
-        _named(docs, key_filter(longer), max_words).dropDuplicates(["key"]).join(counts.withColumnRenamed("f", "a"), "key"),
+        _named(docs, key_filter(counts, "mark"), max_words).dropDuplicates(["key"])
+        .join(counts.select("key", F.col("f").alias("a")), "key"),
         "candidates",
     )
     inside = (  # phrases one word shorter, with the count of the most frequent that holds them

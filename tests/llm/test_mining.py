@@ -120,13 +120,13 @@ def test_trie_bursts_and_spills():
         keys = rng.choice(rng.integers(0, 1 << 63, 40, dtype=np.uint64) * np.uint64(2), 30)
         keys = np.concatenate([keys, (np.uint64(7) << np.uint64(58)) + rng.integers(0, 900, 300, dtype=np.uint64)])
         want.update(keys.tolist())
-        trie.add(keys)
-        for run, counts in trie.spill():
+        trie.add(keys, keys.astype(np.uint16))
+        for run, counts, texts in trie.spill():
             spills += 1
-            assert (run[1:] > run[:-1]).all()
+            assert (run[1:] > run[:-1]).all() and (texts == run.astype(np.uint16)).all()
             got.update(dict(zip(run.tolist(), counts.tolist(), strict=True)))
     assert len(trie.parts) > 64 and trie.held <= 2000
-    for run, counts in trie.spill(everything=True):
+    for run, counts, _ in trie.spill(everything=True):
         got.update(dict(zip(run.tolist(), counts.tolist(), strict=True)))
     assert got == want and trie.held == 0 and spills > 0
 
