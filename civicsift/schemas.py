@@ -48,11 +48,12 @@ CLEAN_SCHEMAS: dict[str, T.StructType] = {
 # The five extracts, in the order a refresh loads them.
 TABLES = ("contacts", "entities", "techstacks", "customera", "customerb")
 
-# Columns of the flat search table.
-FLAT_COLUMNS = (
-    "contact_id", "emails", "title", "display_name", "pop_estimate_2022", "lat",
-    "long", "tech_names", "sfdc_id", "hubspot_id", "document",
+# The flat search table.
+FLAT_SCHEMA = _schema(
+    ("contact_id", L), ("emails", S), ("title", S), ("display_name", S), ("pop_estimate_2022", L), ("lat", D),
+    ("long", D), ("tech_names", S), ("sfdc_id", S), ("hubspot_id", S), ("document", T.ArrayType(S)),
 )
+FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
 
 # The external-id column of each CRM mapping.
 CRM_ID_COLUMNS = {"customera": "sfdc_id", "customerb": "hubspot_id"}

@@ -1,29 +1,16 @@
 """Streaming ingest of contact extracts into the stored cleaned contacts.
 
 Contact files are read as a Structured Streaming file source with the declared
-schema.  Each micro-batch is cleaned like the batch job (tokens to NULL,
-parsed creation time, trimmed text) and numbered in input order, continuing
-from the last stored id, then appended to the stored table.
-
-Exactly-once storage without a transactional table format:
-
-* every batch attempt writes its rows to a fresh folder ``data/b<batch>-<nonce>``;
-* the batch is committed by renaming a finished record to
-  ``_progress/<batch>.json``, which names the folder and the last id stored;
-* readers (:func:`read_ingested`) read only committed folders;
-* a replayed batch whose progress record exists is skipped.
-
-So the job can be stopped and restarted at any point: Spark's checkpoint
-replays unfinished batches, a half-written attempt is never read, and no row is
-stored twice.  Ids follow path order among the files of a batch and continue
-from the batch before.
+schema.  Each micro-batch is cleaned like the batch job (tokens to NULL, parsed
+creation time, trimmed text), numbered in input order from the last stored id on,
+and stored in a folder of its own (see :mod:`civicsift.streaming.batches`).
+
+The job can be stopped and restarted at any point: Spark's checkpoint replays an
+unfinished batch, which takes the same ids again, as they follow from earlier batches.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,60 +19,7 @@ from civicsift.operators import clean
 from civicsift.operators.ids import number_in_file_order
 from civicsift.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from civicsift.sources.tables import SRC_FILE, SRC_ROW
-
-
-class _Log:
-    """The progress records under ``root/_progress``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self.Path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self.Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.dir = f"{self.root}/_progress"
-
-    def _file(self, batch_id: int) -> str:
-        return f"{self.dir}/{batch_id:020d}.json"
-
-    def _names(self) -> list[str]:
-        p = self.Path(self.dir)
-        if not self.fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(p)
-                      if s.getPath().getName().endswith(".json"))
-
-    def records(self) -> list[dict]:
-        return [self._read(f"{self.dir}/{n}") for n in self._names()]
-
-    def last_id(self) -> int:
-        """The last contact id stored, from the newest record alone."""
-        names = self._names()
-        return self._read(f"{self.dir}/{names[-1]}")["last_id"] if names else 0
-
-    def _read(self, path: str) -> dict:
-        stream = self.fs.open(self.Path(path))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
-
-    def committed(self, batch_id: int) -> bool:
-        return bool(self.fs.exists(self.Path(self._file(batch_id))))
-
-    def commit(self, batch_id: int, record: dict) -> None:
-        """Write the record under a draft name, then rename it: it is there whole or not at all."""
-        draft = self.Path(f"{self.dir}/{batch_id:020d}-{uuid.uuid4().hex[:8]}.draft")
-        out = self.fs.create(draft, False)
-        try:
-            out.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            out.close()
-        if not self.fs.rename(draft, self.Path(self._file(batch_id))):
-            raise OSError(f"could not record batch {batch_id} under {self.dir}")
+from civicsift.streaming.batches import create_table, read_table, write_batch
 
 
 def clean_batch(batch: DataFrame, start: int) -> DataFrame:
@@ -97,13 +31,13 @@ def clean_batch(batch: DataFrame, start: int) -> DataFrame:
     return number_in_file_order(df, start=start)
 
 
+def _table(root: str) -> str:
+    return f"{root.rstrip('/')}/contacts"
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The stored cleaned contacts: every committed batch."""
-    records = _Log(spark, root).records()
-    schema = CLEAN_SCHEMAS["contacts"]
-    if not records:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[r["path"] for r in records])
+    """The stored cleaned contacts."""
+    return read_table(spark, _table(root), CLEAN_SCHEMAS["contacts"]).drop("batch")
 
 
 def start_contacts_ingest(
@@ -112,21 +46,18 @@ def start_contacts_ingest(
     root: str,
     *,
     file_filter: str | None = None,
-    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start streaming contact files from ``source`` into the table under ``root``.
 
-    ``file_filter`` is a file-name glob (for a folder shared with other
-    extracts).  With ``available_now`` the query processes what is there and
-    stops; otherwise it keeps watching for new files.  A batch takes all files
-    that have arrived and numbers them in path order; ``max_files_per_trigger``
-    makes batches smaller, which Spark fills by modification time.
+    ``file_filter`` is a file-name glob (for a folder shared with other extracts).
+    With ``available_now`` the query processes what is there and stops; otherwise it
+    keeps watching for new files.  A batch takes all files that have arrived and
+    numbers them in path order, after all contacts of earlier batches.
     """
-    log = _Log(spark, root)
+    table = _table(root)
+    create_table(spark, table, CLEAN_SCHEMAS["contacts"])
     reader = spark.readStream.schema(RAW_SCHEMAS["contacts"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source).select(
@@ -136,14 +67,9 @@ def start_contacts_ingest(
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        start = log.last_id() + 1
-        path = f"{root.rstrip('/')}/data/b{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        clean_batch(batch, start).write.mode("errorifexists").parquet(path)
-        n = spark.read.parquet(path).count()
-        log.commit(batch_id, {"batch": batch_id, "path": path, "rows": n,
-                              "last_id": start - 1 + n})
+        earlier = read_table(spark, table, CLEAN_SCHEMAS["contacts"]).where(F.col("batch") < batch_id)
+        last = earlier.agg(F.max("id")).first()[0] or 0
+        write_batch(clean_batch(batch, last + 1), table, batch_id)
 
     writer = stream.writeStream.foreachBatch(store_batch).option(
         "checkpointLocation", f"{root.rstrip('/')}/_checkpoint"
