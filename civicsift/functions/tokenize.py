@@ -29,11 +29,16 @@ _HOST_START = r"(?:(?<![a-z0-9-])(?<![a-z0-9-]\.)|" + _AFTER_OTHER_LETTER + ")"
 _LABEL = r"[a-z0-9-]++"
 _OTHER_LABELS = r"(?:\.(?![a-z]{2})[a-z0-9-]++)*+"  # those that can't end a host name
 
+# Nearly every word of a text is followed by a character that no address, host name or
+# dotted number goes on with, so it is taken at once and the careful rules aren't tried.
+_PLAIN_WORD = r"[\p{L}\p{N}]++(?:(?![._@-])|(?=\.(?![a-z0-9._@-])))"
+
 TOKEN_PATTERN = (
-    _LOCAL_START + r"[a-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
+    _PLAIN_WORD
+    + r"|(?=[a-z0-9._-])(?:" + _LOCAL_START + r"[a-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
     + "|" + _HOST_START + _LABEL
     + r"(?:" + _OTHER_LABELS + r"\.(?=[a-z]{2})" + _LABEL + r"(?=" + _OTHER_LABELS + r"\.[a-z]{2}))*+"
-    + _OTHER_LABELS + r"\.[a-z]{2,}+"
+    + _OTHER_LABELS + r"\.[a-z]{2,}+)"
     + r"|(?<![0-9])[0-9]++(?:\.[0-9]++)++"
     + r"|[\p{L}\p{N}]++"
 )
