@@ -25,8 +25,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 _V = "(?:version |v ?)?"
 _OR_LATER = "(?: or (?:any )?later)?"
-_GPL = f"(?:gnu |the )*general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
-_LGPL = f"(?:gnu |the )*(?:lesser|library) general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
+_GPL = f"(?:the )?(?:gnu )?general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
+_LGPL = f"(?:the )?(?:gnu )?(?:lesser|library) general public licen[cs]e (?:as published by the free software foundation )?(?:either )?{_V}"
 _CC_NAMES = ("creative commons ", "cc ")
 _CC = f"(?:{'|'.join(_CC_NAMES)})"
 _BY, _SA, _NC, _ND = "(?:by|attribution)", " (?:sa|share ?alike)", " (?:nc|non ?commercial)", " (?:nd|no ?derivatives|no ?derivs)"
@@ -125,7 +125,7 @@ FAMILIES = (
     ("eclipse", "eclipse public licen", "eclipse public licen[cs]e"),
     ("artistic", "artistic licen", "artistic licen[cs]e"),
     ("creative-commons", "creative commons", "creative commons(?: licen[cs]e)?"),
-    ("creative-commons", "cc by", "cc by(?: nc| sa| nd)*"),
+    ("creative-commons", "cc by", "cc by(?: nc| sa| nd){0,3}"),
     ("public-domain", "public domain", "(?:in|into|to) the public domain"),
     ("proprietary", "proprietary", "(?:proprietary and confidential|confidential and proprietary)"),
     ("copyright", "copyright", "copyright (?:c )?(?:19|20)[0-9]{2}"),

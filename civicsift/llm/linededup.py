@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from civicsift.llm.common import ROW_KEY, with_row_keys
 from civicsift.llm.setjoin import Sets, Tile, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import NEW_LINE, Words, mix, ranks, shingles, signed, slices, words
-from civicsift.session import stored
+from civicsift.session import intermediates, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -198,7 +198,9 @@ def dedup_lines(
 
     cut = F.arrow_udf(without, T.StringType())
     numbered = with_row_keys(docs)
-    gone = repeated_lines(numbered, shingle_words, threshold_percent).withColumnRenamed("lines", "_gone_lines")
+    with intermediates(docs.sparkSession):
+        gone = stored(repeated_lines(numbered, shingle_words, threshold_percent), "repeated-lines", keep=True)
+    gone = gone.withColumnRenamed("lines", "_gone_lines")
     shortened = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(cut("text", "_gone_lines"))
     return numbered.join(gone, ROW_KEY, "left").select(
         *[shortened.alias("text") if c == "text" else F.col(c) for c in docs.columns],

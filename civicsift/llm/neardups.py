@@ -14,7 +14,7 @@ reaches a threshold.  The join skips work by what is known of related sets:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsift.llm.common import ROW_KEY, with_row_keys
 from civicsift.llm.setjoin import Sets, Tile, may_differ, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import mix, shingles, slices, words
 from civicsift.operators.graph import connected_components
-from civicsift.session import stored
+from civicsift.session import intermediates, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -165,6 +166,12 @@ def near_duplicates(
         return pa.table({"a": pa.array([items[i] for i, _ in found], pa.int64()),
                          "b": pa.array([items[j] for _, j in found], pa.int64())})
 
+    with intermediates(docs.sparkSession):
+        return stored(_grouped(docs, sizes, read_sets, links, threshold_percent), "near-duplicate-groups", keep=True)
+
+
+def _grouped(docs: DataFrame, sizes: Callable, read_sets: Callable, links: Callable, threshold_percent: int) -> DataFrame:
+    """The steps of :func:`near_duplicates` in Spark, with its functions on batches and groups."""
     rows = stored(docs.mapInArrow(sizes, "doc_id bigint, item bigint, n_shingles bigint"), "document-sets")
     shared = shared_keys(docs.select("text"), read_sets)
     near_heads = similar_heads(shared, threshold_percent).select(F.col("item").alias("a"), F.col("head").alias("b"))
@@ -189,9 +196,14 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest doc_id.
 
-    Rows that share a doc_id count as one document and stay or go together.  Rows
-    without a doc_id always stay.
+    Every row is a document of its own, whether or not its doc_id is NULL or found in other rows; of those
+    with the same id the first stays, and one without an id only if no other has one.
     """
-    found = near_duplicates(docs, shingle_words, threshold_percent)
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    numbered = with_row_keys(docs)
+    found = near_duplicates(numbered.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words, threshold_percent)
+    groups = found.select(F.col("doc_id").alias(ROW_KEY), F.col("component_id").alias("_group"))
+    several = groups.groupBy("_group").agg(F.count("*").alias("_n")).where("_n > 1").select("_group")
+    members = groups.join(several, "_group").join(numbered.select(ROW_KEY, F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY).alias("_at")), ROW_KEY)
+    first = members.groupBy("_group").agg(F.min("_at").alias("_first"))
+    extra = members.join(first, "_group").where("_at > _first").select(ROW_KEY)
+    return numbered.join(extra, ROW_KEY, "left_anti").select(*docs.columns)

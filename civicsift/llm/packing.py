@@ -38,11 +38,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load(tokenizer).encode
+        encode = load(tokenizer).encode_all
         for batch in slices(batches):
             row, start, ids = [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                found = encode(text) + end
+            for i, found in enumerate(encode(batch.column("text").to_pylist())):
+                found += end
                 for at in range(0, len(found), 4 * capacity):
                     row.append(i)
                     start.append(at // 4)

@@ -10,7 +10,7 @@ the copy is thus reported at its place in the source.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -82,9 +82,10 @@ _NUMBER = "(?:" + "|".join(_SPELLED) + ")"
 _ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us|example|test|invalid"
 _WORD = r"[A-Za-z0-9-]+"
 _SPELLED_RUN = re.compile(rf"\b{_NUMBER}(?:[ ,.-]{{1,2}}{_NUMBER}){{2,}}\b", re.I)
-_SPOKEN_HOST = re.compile(rf"[ ]+at[ ]+(?={_WORD}(?:(?:[ ]+dot[ ]+|\.){_WORD})*[ ]+dot[ ]+(?:{_ENDINGS})\b)", re.I)
-_BRACKET_AT = re.compile(r"[ ]*[\[({<][ ]*(?:at|@)[ ]*[\])}>][ ]*", re.I)
-_BRACKET_DOT = re.compile(r"[ ]*[\[({<][ ]*(?:dot|\.)[ ]*[\])}>][ ]*", re.I)
+_SPOKEN_HOST = re.compile(rf"(?<![ ])[ ]++at[ ]+(?={_WORD}(?:(?:[ ]+dot[ ]+|\.){_WORD})*[ ]+dot[ ]+(?:{_ENDINGS})\b)", re.I)
+_BLANKS = r"(?:(?<![ ])[ ]++)?"  # not tried again inside a run of blanks, which would take quadratic time
+_BRACKET_AT = re.compile(_BLANKS + r"[\[({<][ ]*+(?:at|@)[ ]*+[\])}>][ ]*+", re.I)
+_BRACKET_DOT = re.compile(_BLANKS + r"[\[({<][ ]*+(?:dot|\.)[ ]*+[\])}>][ ]*+", re.I)
 _SPOKEN_DOT = re.compile(rf"(?<=[A-Za-z0-9])[ ]+dot[ ]+(?={_WORD})", re.I)
 _SPACED_AT = re.compile(r"(?<=[A-Za-z0-9])[ ]+@[ ]*(?=[A-Za-z0-9])|(?<=[A-Za-z0-9])@[ ]+(?=[A-Za-z0-9])")
 _NUMBER_WORD = re.compile(_NUMBER, re.I)
@@ -161,7 +162,13 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(s[0] == k and s[1] < b and a < s[2] for k, a, b in plain)]
+    known = {kind: sorted(s[1:] for s in plain if s[0] == kind) for kind in KINDS}  # those of a kind don't overlap
+
+    def is_known(kind: str, start: int, end: int) -> bool:
+        i = bisect_left(known[kind], (end,)) - 1
+        return i >= 0 and known[kind][i][1] > start
+
+    more = [s for s in disguised_spans(text) if not is_known(*s)]
     order = lambda s: (s[1], KINDS.index(s[0]))
     return sorted(plain, key=order), sorted(plain + more, key=order)
 

@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.llm.common import key_filter, may_contain
-from civicsift.llm.tokens import signed
+from civicsift.llm.tokens import mix, signed
 from civicsift.operators.graph import connected_components
-from civicsift.session import stored
+from civicsift.session import free_shuffles, stored
 
 TILE_ELEMENTS = 1 << 20  # elements compared in one task at a time
 TILE_SETS = 2048
+KEYS_AT_ONCE = 1 << 21  # index keys that a task sorts at a time
 
 
 def may_differ(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -120,6 +121,52 @@ def _similar_pairs(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
             yield rows.select(["item", "head"]).filter(similar)
 
 
+def _distinct_by_part(keys: np.ndarray, items: np.ndarray, part_bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Distinct pairs of key and set for each range of keys.
+
+    A pair is 32 bits of the key, those after the bits that name its range, and 32 bits of the set.
+    """
+    part = (keys >> np.uint64(64 - part_bits)).astype(np.uint16)
+    pairs = (keys << np.uint64(part_bits) >> np.uint64(32) << np.uint64(32)) | items >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    part, pairs = part[order], pairs[order]
+    begin = np.flatnonzero(np.diff(part.astype(np.int32), prepend=-1))
+    for a, b in itertools.pairwise([*begin.tolist(), len(part)]):
+        yield int(part[a]), np.unique(pairs[a:b])
+
+
+def _short_keys(keys: np.ndarray, part_bits: int) -> np.ndarray:
+    """Keys as far as :func:`_distinct_by_part` tells them apart, with their bits spread."""
+    return mix(keys >> np.uint64(32 - part_bits))
+
+
+def _common_keys(source: DataFrame, read_sets: Callable[[pa.RecordBatch], Iterator[Sets]], part_bits: int) -> DataFrame:
+    """``key``, shortened, of all index keys that different sets have.
+
+    Keys are shuffled as packed arrays of eight bytes each, and copies of a set in a task count once.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for sets in itertools.chain((s for batch in batches for s in read_sets(batch)), [None]):
+            if sets is not None:
+                held.append((sets.keys, sets.items[sets.owner]))
+                n += len(sets.keys)
+            if held and (sets is None or n >= KEYS_AT_ONCE):
+                parts = list(_distinct_by_part(*map(np.concatenate, zip(*held, strict=True)), part_bits))
+                yield pa.record_batch({"part": pa.array([p for p, _ in parts], pa.int32()),
+                                       "pairs": pa.array([x.tobytes() for _, x in parts], pa.binary())})
+                held, n = [], 0
+
+    def common(key: tuple, table: pa.Table) -> pa.Table:
+        pairs = np.unique(np.frombuffer(b"".join(table.column("pairs").to_pylist()), dtype=np.uint64))
+        short = pairs >> np.uint64(32)
+        again = np.unique(short[1:][short[1:] == short[:-1]])
+        return pa.table({"key": signed(mix(np.uint64(key[0].as_py()) << np.uint64(32) | again))})
+
+    return source.mapInArrow(pack, "part int, pairs binary").groupBy("part").applyInArrow(common, "key bigint")
+
+
 class SharedKeys(NamedTuple):
     """Sets that share an index key with another set."""
 
@@ -136,26 +183,15 @@ def shared_keys(
     they are in order of item.  Runs over ``source`` twice: once for the keys, once
     for the sets that have a key in common.
     """
-
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sets in read_sets(batch):
-                yield pa.record_batch({"key": signed(sets.keys), "item": signed(sets.items[sets.owner])})
-
-    common = stored(
-        source.mapInArrow(keys, "key bigint, item bigint")
-        .groupBy("key")
-        .agg(F.min("item").alias("first"), F.max("item").alias("last"))
-        .where("first < last")
-        .select("key"),
-        "common-keys",
-    )
-    wanted = key_filter(common)
+    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_bits = min(max(4 * partitions - 1, 63).bit_length(), 16)
+    wanted = key_filter(stored(_common_keys(source, read_sets, part_bits), "common-keys"))
+    free_shuffles(source.sparkSession)
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sets in read_sets(batch):
-                hit = may_contain(wanted, sets.keys)
+                hit = may_contain(wanted, _short_keys(sets.keys, part_bits))
                 keys, owner = signed(sets.keys[hit]), sets.owner[hit]
                 chosen, begin = np.unique(owner, return_index=True)
                 _, once = np.unique(sets.items[chosen], return_index=True)
@@ -182,10 +218,9 @@ def shared_keys(
         by_key.groupBy("key").agg(F.min(F.struct("at", "item")).alias("head"), F.count("*").alias("n"))
         .where("n > 1").select("key", F.col("head.item").alias("head"))
     )
-    return SharedKeys(
-        sets.drop("keys"),
-        stored(by_key.join(heads, "key").where("item <> head").select("key", "item", "head"), "key-members"),
-    )
+    members = stored(by_key.join(heads, "key").where("item <> head").select("key", "item", "head"), "key-members")
+    free_shuffles(source.sparkSession)
+    return SharedKeys(sets.drop("keys"), members)
 
 
 def similar_heads(shared: SharedKeys, percent: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each shard holds the ids of neighbouring documents.  Frequent pairs of ids are
 replaced by new symbols, round after round, so that pairs of pairs become symbols
-too.  A shard stores its rules, the number of ids each symbol stands for, and the
+too, until no pair is frequent.  A shard stores its rules, the number of ids each symbol stands for, and the
 remaining symbols, as columns of a Parquet row.  No rule crosses the end of a
 document, so any document can be decoded alone.
 """
@@ -23,8 +23,7 @@ from civicsift.llm.tokens import slices
 
 END_ID = 2
 SHARD_IDS = 1 << 20  # ids in a shard, about; a longer document has its own
-ROUNDS = 5
-MIN_COUNT = 16  # a pair must occur about so often to become a symbol
+MIN_COUNT = 16  # a pair must occur so often to become a symbol
 SYMBOLS = 1 << 16  # ids and new symbols together, so that each takes two bytes
 _CELL_BITS = 18
 
@@ -42,40 +41,44 @@ class Grammar(NamedTuple):
     lengths: np.ndarray  # uint32, ids that each rule's symbol stands for
 
 
+def _frequent_pairs(pairs: np.ndarray, room: int) -> np.ndarray:
+    """The most frequent pairs that occur MIN_COUNT times, ``room`` at most, in order."""
+    cell = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _CELL_BITS)
+    maybe = np.sort(pairs[np.bincount(cell, minlength=1 << _CELL_BITS)[cell] >= MIN_COUNT])  # no other can be frequent
+    begin = np.flatnonzero(np.append(True, maybe[1:] != maybe[:-1])) if len(maybe) else np.zeros(0, dtype=np.int64)
+    counts = np.diff(begin, append=len(maybe))
+    often = np.flatnonzero(counts >= MIN_COUNT)
+    if len(often) > room:
+        often = np.sort(often[np.argpartition(counts[often], -room)[-room:]])
+    return maybe[begin[often]]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray, np.ndarray]:
-    """Replace frequent pairs; returns the grammar, the symbols and where documents end among them.
+    """Replace frequent pairs until there are none or no symbol is free.
 
-    ``ends`` marks the last id of each document.  Ids of 65,536 and more are refused.
+    Returns the grammar, the symbols and where documents end among them.  ``ends``
+    marks the last id of each document.  Ids of 65,536 and more are refused.
     """
     first = int(ids.max(initial=0)) + 1
     if first > SYMBOLS:
         raise ValueError("token ids must be below 65,536")
     symbols, last, rules = ids.astype(np.uint32), ends.copy(), [np.zeros((0, 2), dtype=np.uint16)]
     lengths, following = np.ones(SYMBOLS, dtype=np.uint32), first
-    for _ in range(ROUNDS):
-        room = SYMBOLS - following
-        if len(symbols) < 2 or room == 0:
-            break
-        pair = symbols[:-1] << np.uint32(16) | symbols[1:]
-        cell = (pair * np.uint32(0x9E3779B1)) >> np.uint32(32 - _CELL_BITS)
-        counts = np.bincount(cell, minlength=1 << _CELL_BITS)
-        frequent = np.flatnonzero(counts >= MIN_COUNT)
-        room = min(room, SYMBOLS // 8)
-        if len(frequent) > room:
-            frequent = frequent[np.argpartition(counts[frequent], -room)[-room:]]
-        chosen = np.full(1 << _CELL_BITS, 0xFFFFFFFF, dtype=np.uint32)  # one pair for each cell
-        chosen[cell] = pair
-        symbol = np.zeros(1 << _CELL_BITS, dtype=np.uint32)
-        symbol[frequent] = np.arange(following, following + len(frequent))
-        at = np.flatnonzero((symbol[cell] > 0) & (chosen[cell] == pair) & ~last[:-1])
-        if len(at) == 0:
+    while following < SYMBOLS and len(symbols) > 1:
+        pair, inside = symbols[:-1] << np.uint32(16) | symbols[1:], np.flatnonzero(~last[:-1])
+        chosen = _frequent_pairs(pair[inside], min(SYMBOLS - following, SYMBOLS // 8))
+        if len(chosen) == 0:
             break
+        rank = np.minimum(np.searchsorted(chosen, pair[inside]), len(chosen) - 1)
+        hit = chosen[rank] == pair[inside]
+        at, symbol = inside[hit], following + rank[hit]
         run = np.flatnonzero(np.diff(at, prepend=-2) > 1)  # of overlapping pairs take every other one
-        at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
-        new = np.stack([chosen[frequent] >> np.uint32(16), chosen[frequent] & np.uint32(0xFFFF)], axis=1)
+        taken = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0
+        at, symbol = at[taken], symbol[taken]
+        new = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)
         lengths[following : following + len(new)] = lengths[new].sum(axis=1)
         rules.append(new.astype(np.uint16))
-        symbols[at] = symbol[cell[at]]
+        symbols[at] = symbol
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
@@ -130,13 +133,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         return pa.record_batch(row | {k: pa.array([v.tobytes()], pa.binary()) for k, v in arrays.items()})
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = load(tokenizer).encode, TaskContext.get().partitionId()
+        encode, part = load(tokenizer).encode_all, TaskContext.get().partitionId()
         shard = before = size = 0
         doc_ids, texts = [], []
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist()), strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encode(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= SHARD_IDS:
                     yield shard_row(part, shard, before, doc_ids, texts)

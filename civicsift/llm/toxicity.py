@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         return pa.table({"feature": used.astype(np.int32), "weight": model.weights(used)})
 
     # ``chosen`` is bounded by training_rows, so it can go to every task.
-    rows = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select(docs["doc_id"], "text", "toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id")
     fitted = (
         rows.mapInArrow(read, "doc_id bigint, toxic int, features array<int>")
         .groupBy().applyInArrow(fit, "feature int, weight double").toPandas()

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -299,3 +300,34 @@ def test_empty_table(spark, docs, tokenizer):
         pii.personal_data(none), quality.quality_rules(none), toxicity.toxicity_scores(none, labels),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_near_duplicates_are_removed_by_row(spark):
+    rng = random.Random(12)
+    a, unique = prose(rng, 60), prose(rng, 60)
+    rows = [(3, a), (7, a + " more"), (7, unique), (None, a), (None, None), (None, ""), (1, unique + " x"), (9, None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, item int")
+    got = neardups.remove_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=str) == sorted([(3, a, 1), (None, None, 1), (None, "", 1), (1, unique + " x", 1), (9, None, 1)], key=str)
+
+
+def test_long_texts_take_linear_time(spark):
+    """Runs of blanks, brackets and words that open a license notice or an address, as long as they may come."""
+    began = time.time()
+    blanks = " " * 200_000
+    for text in (blanks + "[", ("( " * 50_000) + blanks, "a@b.example " * 20_000 + "x [at] y.example " * 20_000, "a" + blanks + "dot" + blanks):
+        pii.find_spans(text)
+    notices = ["the " * 100_000 + "general public license version 3", "gnu " * 100_000, "cc by" + " nc" * 100_000, "version " * 100_000]
+    found = licenses.license_scan(spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")).collect()
+    assert "GPL-3.0" in found[0].labels and time.time() - began < 60
+
+
+def test_disguises_in_a_row_are_found():
+    text = "joe ( at ) ( at ) mail (dot) example, ann  (at)  mail  (dot)  example"
+    assert [(k, text[a:b]) for k, a, b in pii.find_spans(text)[1]] == [("email", "ann  (at)  mail  (dot)  example")]
+
+
+def test_toxicity_with_a_clashing_column(spark, docs):
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    assert toxicity.remove_toxic(docs.withColumn("toxic", F.lit("x")).withColumn("_id", F.lit(1)), labels).columns[-2:] == ["toxic", "_id"]
