@@ -7,21 +7,16 @@ shared by all executors.  Nothing here picks a machine-local folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings this library relies on. Adaptive execution re-plans joins at run
-# time: a side whose measured size is under the broadcast threshold is
-# broadcast, a skewed partition of a large join is split.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
+_intermediates: ContextVar[str | None] = ContextVar("intermediates", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -55,13 +50,36 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/civicsift/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`stored` writes inside the block when it ends, but for results marked to keep."""
+    folder = work_folder(spark, "intermediates")
+    token = _intermediates.set(folder)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        free_shuffles(spark)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished queries removed, which Spark does once their plans are garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: a lost executor costs the reader a file read, not a
-    recomputation, and every later use sees the same rows.
+    recomputation, and every later use sees the same rows.  Within
+    :func:`intermediates` the table goes when the block ends, unless ``keep`` is set.
     """
-    path = work_folder(df.sparkSession, name)
+    path, folder = work_folder(df.sparkSession, name), _intermediates.get()
+    if folder and not keep:
+        path = f"{folder}/{path.rsplit('/', 1)[-1]}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
