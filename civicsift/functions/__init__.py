@@ -5,8 +5,6 @@ from civicsift.functions.porter2 import stem
 from civicsift.functions.text import (
     MISSING_TOKENS,
     WHITESPACE,
-    contains_ci,
-    contains_lower,
     email_domain,
     is_missing,
     like_anywhere,
@@ -18,7 +16,7 @@ from civicsift.functions.tokenize import STOP_WORDS, TOKEN_PATTERN, content_toke
 
 __all__ = [
     "MISSING_TOKENS", "WHITESPACE", "STOP_WORDS", "TOKEN_PATTERN",
-    "contains_ci", "contains_lower", "content_tokens", "email_domain", "is_missing",
+    "content_tokens", "email_domain", "is_missing",
     "like_anywhere", "null_if_missing", "parse_created_at", "stem",
     "strip_parenthesised", "tokens", "trim_ws",
 ]

@@ -62,21 +62,6 @@ def email_domain(c: str | Column) -> Column:
     return F.substring_index(_col(c), "@", -1)
 
 
-def contains_ci(c: str | Column, term: str) -> Column:
-    """Case-insensitive literal substring test; NULL never matches.
-
-    The term is a literal: ``%``, ``_`` and backslash have no special meaning.
-    ``contains`` on a lower-cased column is pushed to the Parquet scan when the
-    column is stored lower-cased (see :func:`contains_lower`).
-    """
-    return F.lower(_col(c)).contains(F.lit(term.lower()))
-
-
-def contains_lower(c: str | Column, term: str) -> Column:
-    """Literal substring test on a column already stored lower-cased."""
-    return _col(c).contains(F.lit(term.lower()))
-
-
 def _like_escape(pattern: str) -> str:
     # Backslash is the escape character of LIKE; a lone backslash in user
     # input would make the pattern invalid, so it is matched literally.

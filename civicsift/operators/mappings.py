@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicsift.schemas import CLEAN_SCHEMAS
-
 # Alphabets of the two id formats: Customer A ids are "00" + 10 characters of
 # [A-Z0-9]; Customer B ids are 8 characters of [A-Za-z0-9].
 UPPER_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -89,14 +87,6 @@ def seeded_mapping(entities: DataFrame, crm: str, k: int = 5, seed: int | None =
     return ids.select(id_col, "place_id")
 
 
-def ensure_mapping(mapping: DataFrame, entities: DataFrame, crm: str, k: int = 5,
-                   seed: int | None = None) -> tuple[DataFrame, bool]:
-    """The mapping itself when it has a row, else a seeded one; and whether it was seeded."""
-    if not mapping.isEmpty():
-        return mapping, False
-    return seeded_mapping(entities, crm, k, seed), True
-
-
 def tag_mappings(customera: DataFrame, customerb: DataFrame) -> DataFrame:
     """Both mappings as (crm, external_id, place_id)."""
     parts = [
@@ -104,6 +94,3 @@ def tag_mappings(customera: DataFrame, customerb: DataFrame) -> DataFrame:
         customerb.select(F.lit("b").alias("crm"), F.col("hubspot_id").alias("external_id"), "place_id"),
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-MAPPING_SCHEMAS = {"a": CLEAN_SCHEMAS["customera"], "b": CLEAN_SCHEMAS["customerb"]}

@@ -330,18 +330,3 @@ def join_preview(
     joined = c.join(e, c[key] == e["_ekey"], "left").drop("_ekey")
     ordered = joined.orderBy("_cf", "_cr", F.asc_nulls_first("_ef"), F.asc_nulls_first("_er")).limit(n)
     return ordered.drop("_cf", "_cr", "_ef", "_er")
-
-
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All reports of a profiling pass, by report name (lazy DataFrames)."""
-    reports: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        reports[f"{name}_preview"] = preview(df)
-        reports[f"{name}_schema"] = schema_report(df)
-        plain = df.drop(SRC_FILE, SRC_ROW)
-        if numeric_columns(plain):
-            reports[f"{name}_numeric_summary"] = numeric_summary(plain)
-        if text_columns(plain):
-            reports[f"{name}_text_summary"] = text_summary(plain)
-    reports["missing"] = missing_report({k: v.drop(SRC_FILE, SRC_ROW) for k, v in tables.items()})
-    return reports
