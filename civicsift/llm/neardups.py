@@ -26,7 +26,7 @@ from civicsift.llm.common import ROW_KEY, with_row_keys
 from civicsift.llm.setjoin import Sets, Tile, may_differ, open_tiles, shared_keys, similar_heads
 from civicsift.llm.tokens import mix, shingles, slices, words
 from civicsift.operators.graph import connected_components
-from civicsift.session import intermediates, stored
+from civicsift.session import free_shuffles, intermediates, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -174,7 +174,17 @@ def _grouped(docs: DataFrame, sizes: Callable, read_sets: Callable, links: Calla
     """The steps of :func:`near_duplicates` in Spark, with its functions on batches and groups."""
     rows = stored(docs.mapInArrow(sizes, "doc_id bigint, item bigint, n_shingles bigint"), "document-sets")
     shared = shared_keys(docs.select("text"), read_sets)
-    near_heads = similar_heads(shared, threshold_percent).select(F.col("item").alias("a"), F.col("head").alias("b"))
+    # Most sets are settled by the head they share most keys with; other heads only matter between groups.
+    pairs = stored(shared.members.groupBy("item", "head").agg(F.count("*").alias("keys")), "set-heads")
+    closest = pairs.groupBy("item").agg(F.max(F.struct("keys", "head"))["head"].alias("head"))
+    first = similar_heads(shared, threshold_percent, closest)
+    free_shuffles(docs.sparkSession)
+    group = connected_components(first.toDF("a", "b"))
+    apart = (
+        pairs.join(group.toDF("item", "own"), "item", "left").join(group.toDF("head", "other"), "head", "left")
+        .where(F.coalesce("own", "item") != F.coalesce("other", "head")).select("item", "head")
+    )
+    near_heads = first.unionByName(similar_heads(shared, threshold_percent, apart)).toDF("a", "b")
     labels = connected_components(near_heads).withColumnRenamed("root", "label")
     tiles = open_tiles(shared, labels, threshold_percent)
     linked = connected_components(

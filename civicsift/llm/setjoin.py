@@ -102,6 +102,22 @@ def _links_by_cell(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
         held = table.slice(last).combine_chunks().to_batches()[0] if last < len(cell) else None
 
 
+def _maybe_similar(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows with the sizes and sketches of two sets, those whose sets may be similar."""
+    for batch in batches:
+        keep = np.zeros(batch.num_rows, dtype=bool)
+        most = may_differ(batch.column("size").to_numpy(), batch.column("head_size").to_numpy(), percent)
+        lengths = [pc.binary_length(batch.column(c)).to_numpy() for c in ("sketch", "head_sketch")]
+        for pair in np.unique(np.stack(lengths), axis=1).T:  # sketches of the same lengths at once
+            at = np.flatnonzero((lengths[0] == pair[0]) & (lengths[1] == pair[1]))
+            folded = []
+            for column, size in zip(("sketch", "head_sketch"), pair, strict=True):
+                cells = np.frombuffer(b"".join(batch.column(column).take(pa.array(at)).to_pylist()), dtype="<u8")
+                folded.append(np.bitwise_xor.reduce(cells.reshape(len(at), size // min(pair), min(pair) // 8), axis=1))
+            keep[at] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1) <= most[at]
+        yield batch.select(["item", "head"]).filter(pa.array(keep))
+
+
 def _similar_pairs(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Of rows with two sets, those whose sets are similar."""
     for batch in batches:
@@ -223,12 +239,25 @@ def shared_keys(
     return SharedKeys(sets.drop("keys"), members)
 
 
-def similar_heads(shared: SharedKeys, percent: int) -> DataFrame:
-    """``item`` and ``head`` of all sets that are similar to the head of one of their keys."""
+def similar_heads(shared: SharedKeys, percent: int, pairs: DataFrame | None = None) -> DataFrame:
+    """``item`` and ``head`` of all sets that are similar to the head of one of their keys.
+
+    With ``pairs``, only these pairs of set and head are compared.  Sizes and sketches rule out most that
+    aren't similar, so that the elements of few others are moved.
+    """
+    if pairs is None:
+        pairs = shared.members.select("item", "head").distinct()
+    known = shared.sets.select("item", "size", "sketch")
+    likely = stored(
+        pairs.join(known, "item").join(known.toDF("head", "head_size", "head_sketch"), "head")
+        .where(F.abs(F.col("size") - F.col("head_size")) * (100 + percent) <= (F.col("size") + F.col("head_size")) * (100 - percent))
+        .select("item", "size", "sketch", "head", "head_size", "head_sketch")
+        .mapInArrow(lambda batches: _maybe_similar(batches, percent), "item bigint, head bigint"),
+        "likely-pairs",
+    )
     elements = shared.sets.select("item", "elements")
     return stored(
-        shared.members.select("item", "head").distinct()
-        .join(elements, "item")
+        likely.join(elements, "item")
         .join(elements.select(F.col("item").alias("head"), F.col("elements").alias("head_elements")), "head")
         .select("item", "head", "elements", "head_elements")
         .mapInArrow(lambda batches: _similar_pairs(batches, percent), "item bigint, head bigint"),
