@@ -13,9 +13,12 @@ from pyspark.sql import types as T
 
 from civicsift.functions.datetime import parse_created_at
 from civicsift.functions.text import strip_parenthesised, trim_ws
-from civicsift.operators.ids import dense_index, number_in_file_order
+from civicsift.operators.ids import dense_index, keep_ids, number_in_file_order
 from civicsift.sources.tables import SRC_FILE, SRC_ROW, nullify_tokens
 
+# Columns by which a contact is known again in a later extract.
+SAME_CONTACT = ["place_id", "first_name", "last_name", "emails"]
+
 
 def lowercase_headers(df: DataFrame) -> DataFrame:
     """Lower-case every column name; fail if two names would collide."""
@@ -108,6 +111,17 @@ def clean_contacts(raw: DataFrame, *, dedupe_first: bool = False) -> DataFrame:
     return dense_index(firsts, ["_pos"]).drop("_pos")
 
 
+def clean_next_contacts(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cleaned contacts of the next extract, under the ids that ``stored`` contacts already have.
+
+    A contact is known by its :data:`SAME_CONTACT` columns after cleaning; see
+    :func:`civicsift.operators.ids.keep_ids`.  ``raw`` must come from
+    ``read_extract(..., with_order=True)`` and has no ids of its own.
+    """
+    positioned = number_in_file_order(_prepare_contacts(raw), id_col="_position")
+    return keep_ids(positioned, stored, SAME_CONTACT, "_position")
+
+
 def clean_table(raw: DataFrame) -> DataFrame:
     """Generic cleaning: lower-case headers, tokens to NULL, trim strings, dedupe."""
     df = lowercase_headers(raw)

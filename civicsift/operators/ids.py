@@ -7,6 +7,8 @@
 * :func:`dense_index` numbers rows 1..N by any unique sort key.  Rows are
   range-partitioned on the key, each partition is numbered locally, and a
   per-partition offset (one row per partition) is added.
+* :func:`rank_in_groups` numbers the rows of each group, and :func:`keep_ids` uses
+  it to give the rows of a new extract the ids of the stored rows they stand for.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from civicsift.session import pin
 from civicsift.sources.tables import SRC_FILE, SRC_ROW
 
+RANK_BLOCK = 1_000_000  # rows of one group that share a join key while they are ranked
+
 # Files whose offsets are broadcast to every task; beyond this the offsets
 # table is joined with a shuffle instead.
 MAX_BROADCAST_FILES = 200_000
@@ -81,3 +85,35 @@ def dense_index(
     )
     rest = [c for c in df.columns if c != id_col]
     return numbered.select(id_col, *rest)
+
+
+def rank_in_groups(df: DataFrame, group: str, order: str, *, rank: str = "rank") -> DataFrame:
+    """Add ``rank`` = 1.. to the rows of each ``group``, in ascending order of the unique column ``order``.
+
+    All rows are numbered first, group by group, and the number at which a group begins is taken
+    off.  No task holds a whole group, however many rows it has: those of a large group are
+    looked up in blocks of :data:`RANK_BLOCK`.
+    """
+    numbered = dense_index(df, [group, order], id_col="_n").withColumn("_block", F.floor(F.col("_n") / RANK_BLOCK))
+    blocks = numbered.groupBy(group, "_block").agg(F.min("_n").alias("_first"))
+    begin = blocks.select(group, "_block", F.min("_first").over(Window.partitionBy(group)).alias("_begin"))
+    return numbered.join(begin, [group, "_block"]).select(*df.columns, (F.col("_n") - F.col("_begin") + 1).alias(rank))
+
+
+def keep_ids(extract: DataFrame, stored: DataFrame, same: list[str], position: str) -> DataFrame:
+    """Give the rows of a new extract the ids of the stored rows that they stand for.
+
+    New and stored rows belong together if the columns ``same`` are equal; NULL equals NULL.  In
+    each such group the k-th new row, in order of the unique column ``position``, takes the k-th
+    smallest stored id.  Rows left over are new: their ids count on from the largest stored id, in
+    order of position and without gaps.  Returns ``id`` and the columns of ``extract`` but ``position``.
+    """
+    group = F.struct(*same).alias("_group")
+    new = rank_in_groups(extract.select("*", group), "_group", position, rank="_rank")
+    old = rank_in_groups(stored.select(F.col("id").alias("_stored_id"), group), "_group", "_stored_id", rank="_rank")
+    matched = pin(new.join(old, ["_group", "_rank"], "left").drop("_group", "_rank"))
+    columns = [c for c in extract.columns if c != position]
+    last = stored.agg(F.max("id")).first()[0] or 0
+    added = dense_index(matched.where("_stored_id IS NULL"), [position], start=last + 1)
+    known = matched.where("_stored_id IS NOT NULL").select(F.col("_stored_id").alias("id"), *columns)
+    return known.unionByName(added.select("id", *columns))

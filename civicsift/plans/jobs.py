@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.operators import aggregates, clean, fulltext, integrity, joins, mappings
+from civicsift.operators import aggregates, clean, employers, fulltext, integrity, joins, mappings
 from civicsift.operators import persons, profile, prospects, quarantine, reports, search
 from civicsift.plans import adhoc, refresh
 from civicsift.plans.flatten import flat_search_table as build_flat
@@ -513,6 +513,18 @@ def resolve_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return persons.resolve_contacts(cleaned(spark, folder)["contacts"])
 
 
+def repair_contact_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The employer of every contact without a known place, as far as its email domain tells.
+
+    The contacts are stored with the places found, so that a search table built from them has these contacts too.
+    """
+    t = cleaned(spark, folder)
+    store = _store(spark, "repaired-places")
+    store.write("found_places", employers.find_places(t["contacts"], t["entities"]))
+    store.write("contacts", employers.with_found_places(t["contacts"], store.read("found_places")))
+    return store.read("found_places")
+
+
 def crm_prospect_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Entities not yet in Customer A's CRM, scored by how much they resemble those in it."""
     t = cleaned(spark, folder)
