@@ -104,7 +104,7 @@ def _earliest_matches(tile: Tile, percent: int) -> list[tuple[int, int]]:
 
 
 def repeated_lines(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold_percent: int = THRESHOLD_PERCENT
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold_percent: int = THRESHOLD_PERCENT, short_lines: bool = False
 ) -> DataFrame:
     """Lines that an earlier line matches: the row's key and ``lines``, their sorted numbers from 0.
 
@@ -115,7 +115,7 @@ def repeated_lines(
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             w, text, number = line_words(batch.column("text"))
-            long = np.diff(w.first) >= shingle_words
+            long = np.diff(w.first) >= (1 if short_lines else shingle_words)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(text[long])),
                 "row": batch.column("row").take(pa.array(text[long])),
@@ -175,14 +175,15 @@ def repeated_lines(
 
 
 def dedup_lines(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold_percent: int = THRESHOLD_PERCENT
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold_percent: int = THRESHOLD_PERCENT, short_lines: bool = False
 ) -> DataFrame:
     """Take lines that repeat an earlier line, exactly or nearly, out of all texts.
 
     Returns every row and column of ``docs`` with ``text`` shortened, and a last
     column ``removed_lines``, the number of lines taken out.  Lines are split at
     new lines; they match if the Jaccard similarity of their word shingles
-    reaches the threshold.  A line with fewer words than a shingle always stays.
+    reaches the threshold.  A line with fewer words than a shingle is often the end of
+    wrapped prose and stays; with ``short_lines`` it goes if an earlier line has the same words.
     NULL and empty texts stay as they are.  Every row is a document of its own,
     whether or not its doc_id is NULL or found in other rows.
     """
@@ -199,7 +200,7 @@ def dedup_lines(
     cut = F.arrow_udf(without, T.StringType())
     numbered = with_row_keys(docs)
     with intermediates(docs.sparkSession):
-        gone = stored(repeated_lines(numbered, shingle_words, threshold_percent), "repeated-lines", keep=True)
+        gone = stored(repeated_lines(numbered, shingle_words, threshold_percent, short_lines), "repeated-lines", keep=True)
     gone = gone.withColumnRenamed("lines", "_gone_lines")
     shortened = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(cut("text", "_gone_lines"))
     return numbered.join(gone, ROW_KEY, "left").select(

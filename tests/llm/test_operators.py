@@ -135,6 +135,32 @@ def test_decontamination_equals_exact_containment(spark, docs, texts):
     assert want and {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_short_items_and_lines_on_request(spark):
+    rows = [(1, "Red fox\na b\nred fox"), (2, "the red, FOX ran"), (3, "red\n\nred fox x"), (4, "Red fox"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "red fox"), (2, "fox ran"), (3, ""), (4, "fox red")], "item_id bigint, text string")
+    assert decontaminate.contaminated(docs, items).collect() == []
+    found = decontaminate.contaminated(docs, items, short_items=True).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (2, 2), (3, 1), (4, 1)}
+    assert {r.doc_id for r in decontaminate.remove_contaminated(docs, items, short_items=True).collect()} == {5}
+    assert {r.doc_id: r.text for r in linededup.dedup_lines(docs).collect()} == dict(rows)
+    shorter = {r.doc_id: r.text for r in linededup.dedup_lines(docs, short_lines=True).collect()}
+    assert shorter == dict(rows) | {1: "Red fox\na b", 4: ""}
+
+
+def test_phrase_of_many_items_leads_to_none(spark):
+    """Documents with only the phrase that all items share are no candidates of any."""
+    rng = random.Random(5)
+    phrase = prose(rng, 12)
+    items = spark.createDataFrame([(i, f"{phrase} {prose(rng, 60)}") for i in range(50)], "item_id bigint, text string")
+    sketch = decontaminate.item_shingles(items, range(5, 6), 80).where("in_sketch")
+    assert sketch.count() >= 50 and sketch.groupBy("key").count().where("count > 1").count() == 0
+    docs = items.selectExpr("item_id AS doc_id", "text").unionByName(
+        spark.createDataFrame([(100 + i, f"{phrase} {i}") for i in range(50)], "doc_id bigint, text string"))
+    found = decontaminate.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(50)}
+
+
 def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
     rng = random.Random(11)
     first, second, third, leak = (prose(rng, 30) for _ in range(4))
