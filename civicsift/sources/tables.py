@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,11 +70,15 @@ def _with_undeclared(spark: SparkSession, path: str, schema: T.StructType) -> T.
 
 
 def _csv_order(df: DataFrame) -> DataFrame:
-    """Add the input-order columns to a CSV scan that keeps each file in one task."""
-    placed = df.select("*", F.col("_metadata.file_path").alias(SRC_FILE),
+    """Add the input-order columns to a CSV scan, whose tasks may each read only a block of a file."""
+    block = [SRC_FILE, "_block"]
+    placed = df.select("*", F.col("_metadata.file_path").alias(SRC_FILE), F.col("_metadata.file_block_start").alias("_block"),
                        F.monotonically_increasing_id().alias("_at"))
-    first = placed.groupBy(SRC_FILE).agg(F.min("_at").alias("_first"))
-    return placed.join(first, SRC_FILE).select(*df.columns, SRC_FILE, (F.col("_at") - F.col("_first")).alias(SRC_ROW))
+    before = Window.partitionBy(SRC_FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*block).agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        *block, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    return placed.join(blocks, block).select(*df.columns, SRC_FILE, (F.col("_at") + F.col("_shift")).alias(SRC_ROW))
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -97,6 +101,7 @@ def read_extract(
     schema: T.StructType | None = None,
     tokens_as_null: bool = True,
     with_order: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read extract ``name`` from ``folder``.
 
@@ -104,7 +109,7 @@ def read_extract(
     ``tokens_as_null`` maps missing-value tokens to NULL in string columns, as
     a loader does.  ``with_order`` adds :data:`SRC_FILE` and :data:`SRC_ROW`,
     the input position of each row, which define "input order" independently
-    of how the scan is split.
+    of how the scan is split.  ``multiline`` is for CSV files, see :func:`read_csv`.
     """
     schema = schema or RAW_SCHEMAS.get(name)
     path, fmt = find_extract(spark, folder, name)
@@ -118,7 +123,7 @@ def read_extract(
                                  SRC_ROW: F.lit(None).cast("bigint")})
         return df
     if fmt == "csv":
-        df = read_csv(spark, path, schema)
+        df = read_csv(spark, path, schema, multiline=multiline)
     elif schema is None:
         df = spark.read.parquet(path)
     else:

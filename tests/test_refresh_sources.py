@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from civicsift.operators import reports
+from civicsift.operators import clean, reports
 from civicsift.plans import adhoc, jobs, refresh
 from civicsift.sources.store import TableStore
 from civicsift.sources.tables import read_extract
@@ -94,3 +94,18 @@ def test_profile_lines_belong_to_a_row(spark, refreshed):
     assert preview == {1: "Ann", 2: "Bo", 3: "Cy"}
     missing = {(r.table_name, r.column_name): r.value for r in lines if r.report == "missing"}
     assert missing["contacts", "place_id"] == "1" and missing["entities", "Place_FIPS"] == "1"
+
+
+def test_csv_files_read_in_blocks_keep_their_order(spark, tmp_path):
+    (tmp_path / "contacts.csv").mkdir()
+    for part in range(2):
+        lines = [f"{part * 2000 + i},name{i}" for i in range(1, 2001)]
+        (tmp_path / "contacts.csv" / f"part-{part}.csv").write_text("\n".join(["place_id,first_name", *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        raw = read_extract(spark, str(tmp_path), "contacts", with_order=True, multiline=False)
+        assert raw.rdd.getNumPartitions() > 2
+        rows = clean.clean_contacts(raw).select("id", "place_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 4000 and all(r.id == r.place_id for r in rows)
