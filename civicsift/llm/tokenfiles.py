@@ -41,16 +41,27 @@ class Grammar(NamedTuple):
     lengths: np.ndarray  # uint32, ids that each rule's symbol stands for
 
 
-def _frequent_pairs(pairs: np.ndarray, room: int) -> np.ndarray:
-    """The most frequent pairs that occur MIN_COUNT times, ``room`` at most, in order."""
+def _frequent_pairs(pairs: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs that occur MIN_COUNT times, ``room`` at most, in order.
+
+    Also returns where they occur, and which of them each occurrence is.
+    """
     cell = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _CELL_BITS)
-    maybe = np.sort(pairs[np.bincount(cell, minlength=1 << _CELL_BITS)[cell] >= MIN_COUNT])  # no other can be frequent
+    often = np.flatnonzero((np.bincount(cell, minlength=1 << _CELL_BITS) >= MIN_COUNT)[cell])  # no other can be frequent
+    maybe = np.sort(pairs[often])
     begin = np.flatnonzero(np.append(True, maybe[1:] != maybe[:-1])) if len(maybe) else np.zeros(0, dtype=np.int64)
     counts = np.diff(begin, append=len(maybe))
-    often = np.flatnonzero(counts >= MIN_COUNT)
-    if len(often) > room:
-        often = np.sort(often[np.argpartition(counts[often], -room)[-room:]])
-    return maybe[begin[often]]
+    top = np.flatnonzero(counts >= MIN_COUNT)
+    if len(top) > room:
+        top = np.sort(top[np.argpartition(counts[top], -room)[-room:]])
+    chosen = maybe[begin[top]]
+    has_chosen = np.zeros(1 << _CELL_BITS, dtype=bool)
+    has_chosen[(chosen * np.uint32(0x9E3779B1)) >> np.uint32(32 - _CELL_BITS)] = True
+    often = often[has_chosen[cell[often]]]
+    rank = np.searchsorted(chosen, pairs[often])
+    hit = np.append(chosen, np.uint32(0))[rank] == pairs[often]
+    hit &= rank < len(chosen)
+    return chosen, often[hit], rank[hit]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray, np.ndarray]:
@@ -66,12 +77,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray, np
     lengths, following = np.ones(SYMBOLS, dtype=np.uint32), first
     while following < SYMBOLS and len(symbols) > 1:
         pair, inside = symbols[:-1] << np.uint32(16) | symbols[1:], np.flatnonzero(~last[:-1])
-        chosen = _frequent_pairs(pair[inside], min(SYMBOLS - following, SYMBOLS // 8))
+        chosen, found, rank = _frequent_pairs(pair[inside], min(SYMBOLS - following, SYMBOLS // 8))
         if len(chosen) == 0:
             break
-        rank = np.minimum(np.searchsorted(chosen, pair[inside]), len(chosen) - 1)
-        hit = chosen[rank] == pair[inside]
-        at, symbol = inside[hit], following + rank[hit]
+        at, symbol = inside[found], following + rank
         run = np.flatnonzero(np.diff(at, prepend=-2) > 1)  # of overlapping pairs take every other one
         taken = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0
         at, symbol = at[taken], symbol[taken]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 1_000_000  # about 200 MB; bounds a task's memory, as a full cache starts anew
 
 # White space to Python but not to the tokenizer, and the start of a special token's name.
-_UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
+_UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 _WORD_END = "</w>"
 _SAMPLE = "The QUICK (brown) fox's 12,5 jumps... \"Über\"\tnaïve-café's\n\nÀ_b c++; x1Y2 e-mail: A.B@c.example!? don't --"
 
@@ -53,9 +53,12 @@ class WordTokenizer:
     def _parts(self, word: str) -> tuple[str, ...]:
         """Words that a word has the ids of, one after the other."""
         stem = word.rstrip(string.punctuation)
-        if stem != word and stem[-1:].isalnum():
-            return (*self._parts(stem), word[len(stem) :])  # marks after a letter or digit are a word of their own
-        return (word.lower() if max(word) <= "\xff" else word,)
+        marks = word[len(stem) :]
+        if marks and not stem[-1:].isalnum():
+            stem, marks = word, ""
+        if stem.isascii() or max(stem) <= "\xff":
+            stem = stem.lower()
+        return (stem, marks) if marks else (stem,)  # marks after a letter or digit are a word of their own
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL has none."""
@@ -64,14 +67,15 @@ class WordTokenizer:
             return [self._encode(text) if text else b"" for text in texts]
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
-        split = [None if _UNUSUAL.search(text) else text.split() for text in texts]
+        split = [None if any(mark in text for mark in _UNUSUAL) else text.split() for text in texts]
         new = set().union(*filter(None, split)).difference(self.known)
         parts = {word: self._parts(word) for word in new if not word.islower() or not word.isalpha()}
-        single = new.difference(parts).union(*parts.values()).difference(self.known)
+        single = new.difference(parts)
+        single.update(part for part in chain.from_iterable(parts.values()) if part not in self.known)
         plain = [word for word in single if word.isalpha()]
         if plain:
             self._learn(plain)
-        self.known.update((word, self._encode(word)) for word in single.difference(plain))
+        self.known.update([(word, self._encode(word)) for word in single if word not in self.known])
         self.known.update((word, b"".join(map(self.known.__getitem__, found))) for word, found in parts.items())
         look_up = self.known.__getitem__
         return [self._encode(text) if found is None else b"".join(map(look_up, found)) for text, found in zip(texts, split, strict=True)]
