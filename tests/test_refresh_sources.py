@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicsift.operators import clean, reports
 from civicsift.plans import adhoc, jobs, refresh
@@ -106,6 +107,11 @@ def test_csv_files_read_in_blocks_keep_their_order(spark, tmp_path):
         raw = read_extract(spark, str(tmp_path), "contacts", with_order=True, multiline=False)
         assert raw.rdd.getNumPartitions() > 2
         rows = clean.clean_contacts(raw).select("id", "place_id").collect()
+        store = TableStore(spark, str(tmp_path / "store"))
+        counts = {r.table_name: r.clean_rows for r in refresh.load_and_clean(spark, str(tmp_path), store, multiline=False).collect()}
+        parts = store.read("contacts").select(F.input_file_name()).distinct().count()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 4000 and all(r.id == r.place_id for r in rows)
+    assert counts["contacts"] == 4000 and parts > 2
+    assert store.read("contacts").where("id <> place_id").isEmpty()
