@@ -22,7 +22,7 @@ from civicsift.plans.flatten import flat_search_table as build_flat
 from civicsift.plans.flatten import wide_contact_table as build_wide
 from civicsift.functions.text import WHITESPACE
 from civicsift.schemas import FLAT_COLUMNS
-from civicsift.session import work_folder
+from civicsift.session import stored, work_folder
 from civicsift.sources.store import TableStore
 from civicsift.sources.tables import SRC_FILE, SRC_ROW, extract_path, is_directory, read_extract
 from civicsift.streaming.ingest import ingest_contacts
@@ -552,12 +552,11 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "quarantine")
 
     def keep(name: str, checked: DataFrame) -> DataFrame:
+        checked = stored(checked, f"checked-{name}")
         accepted = F.col("reason") == quarantine.ACCEPTED
-        store.write(name, checked.where(accepted).drop("reason"))
+        store.write(name, checked.where(accepted).drop("reason", "created_raw"))
         store.write(f"{name}_quarantine", checked.where(~accepted))
-        both = store.read(name).select(F.lit(quarantine.ACCEPTED).alias("reason")).unionByName(
-            store.read(f"{name}_quarantine").select("reason"))
-        return both.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count("*").alias("row_count"))
+        return checked.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count("*").alias("row_count"))
 
     counts = [keep("entities", quarantine.check_entities(t["entities"]))]
     places = store.read("entities").select("place_id").distinct()
