@@ -357,3 +357,18 @@ def test_disguises_in_a_row_are_found():
 def test_toxicity_with_a_clashing_column(spark, docs):
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
     assert toxicity.remove_toxic(docs.withColumn("toxic", F.lit("x")).withColumn("_id", F.lit(1)), labels).columns[-2:] == ["toxic", "_id"]
+
+
+def test_lines_are_cut_without_moving_unchanged_texts(spark):
+    kept = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(300)]
+    docs = spark.createDataFrame([*kept, (300, kept[0][1])], "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shorter = linededup.dedup_lines(docs)
+        assert {r.doc_id: r.text for r in shorter.collect()} == {**dict(kept), 300: ""}
+        whole = shorter._jdf.queryExecution().optimizedPlan().children().apply(0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join" not in whole.toString()
+    assert spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, whole).count() > 290
