@@ -57,16 +57,19 @@ def similar_names(names: DataFrame) -> DataFrame:
     """All pairs of different names at most two edits apart, in both directions: ``search`` and ``name``.
 
     ``names`` has distinct values in ``name``.  An edit inserts, deletes or replaces one character.
+    A name has about a hundred keys, so the keys are worked out by many tasks and always joined by a
+    shuffle: Spark judges them by the size of the names and would broadcast them.
     """
-    names = names.select("name")
+    n = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = names.select("name").repartition(n, "name")
     size = F.length("name")
     short = names.where(size <= LONG).select("name", F.explode(_shortened("name")).alias("key"))
     other = short.select(F.col("name").alias("search"), "key")
-    pairs = short.join(other, "key").where("name < search").select("search", "name")
+    pairs = short.join(other.hint("merge"), "key").where("name < search").select("search", "name")
     long = names.where(size > LONG - EDITS)  # those just under the limit may be near a longer one
     probes = long.where(size > LONG).select(F.col("name").alias("search"), F.explode(_places("name")).alias("key"))
     parts = long.select("name", F.explode(_parts("name")).alias("key"))
-    pairs = pairs.unionByName(probes.join(parts, "key").where("name <> search").select("search", "name"))
+    pairs = pairs.unionByName(probes.join(parts.hint("merge"), "key").where("name <> search").select("search", "name"))
     near = pairs.where(F.levenshtein("search", "name", EDITS) >= 0)
     return near.unionByName(near.select(F.col("name").alias("search"), F.col("search").alias("name"))).distinct()
 

@@ -69,6 +69,13 @@ def test_similar_names(spark):
     assert sorted(map(tuple, got)) == [(a, b) for a in found for b in found if a != b and edits(a, b) <= 2]
 
 
+def test_name_keys_are_not_broadcast(spark):
+    """However few the names are, their keys are many."""
+    few = spark.createDataFrame([("ann lee",), ("ann leo",)], "name string")
+    plan = names.similar_names(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_contact_names(spark):
     rows = [("Ann", "Lee"), ("ANN", "lee"), ("Ann", None), ("", "Lee"), ("Bo", "Li")]
     got = names.contact_names(spark.createDataFrame(rows, "first_name string, last_name string"))
