@@ -4,7 +4,8 @@ A *document* is the sorted set of lexemes of a text: its tokens (see
 :mod:`civicsift.functions.tokenize`) minus English stop words, with tokens
 made only of letters replaced by their Porter2 stem.
 
-Stemming runs once per distinct word, not once per occurrence:
+Short texts get their documents in place (:func:`lexemes`).  For a corpus of long texts
+stemming runs once per distinct word, not once per occurrence:
 
 1. tokenize every text with built-in expressions (JVM, code-generated);
 2. explode the letters-only tokens and take their distinct values;
@@ -98,14 +99,26 @@ def lexemes_by_key(
     return stemmed.groupBy(*keys).agg(F.array_sort(F.collect_set(lexeme)).alias(out))
 
 
-def add_document(df: DataFrame, text: str, *, out: str = "document") -> DataFrame:
-    """Add the document of ``df[text]`` to every row (rows need no unique key).
+@pandas_udf(T.StringType())
+def _stem_tokens(texts: pd.Series) -> pd.Series:
+    """Each text with its letters-only tokens stemmed; single spaces separate the tokens."""
+    found = {w for text in texts.unique() for w in text.split(" ")}
+    lexeme = {w: porter2.stem(w) if w.isalpha() else w for w in found}
+    return texts.map(lambda text: " ".join([lexeme[w] for w in text.split(" ")]))
+
+
+def lexemes(text: str | Column) -> Column:
+    """The document of each row's own text, worked out in place: no row is moved or grouped.
 
-    Documents are computed once per distinct text and joined back.
+    For texts of a few words.  A word is stemmed once for each batch of rows.
     """
-    texts = df.select(text).distinct()
-    docs = lexemes_by_key(texts, [text], text, out=out)
-    return df.join(docs, df[text].eqNullSafe(docs[text]), "left").drop(docs[text])
+    tokens = F.array_join(content_tokens(F.col(text) if isinstance(text, str) else text), " ")
+    return F.array_sort(F.array_distinct(F.array_remove(F.split(_stem_tokens(tokens), " "), "")))
+
+
+def add_document(df: DataFrame, text: str, *, out: str = "document") -> DataFrame:
+    """Add the document of ``df[text]`` to every row (rows need no unique key)."""
+    return df.withColumn(out, lexemes(text))
 
 
 def tokenize_search_text(search: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.operators.aggregates import tech_names_list
-from civicsift.operators.fulltext import lexemes_by_key
+from civicsift.operators.fulltext import lexemes
 from civicsift.operators.joins import contacts_entities_left_join
 
 ENTITY_KEYS = ["display_name", "pop_estimate_2022", "lat", "long"]
@@ -105,17 +105,10 @@ def flat_search_table(
         " ", F.coalesce(F.lower("emails"), F.lit("")), F.coalesce(F.lower("title"), F.lit(""))
     )
     if with_document:
-        # Lexemes of technology names: once per distinct name string, on the
-        # small per-place side, before the join with contacts.
-        tech_docs = lexemes_by_key(
-            facts.select("tech_names").distinct(), ["tech_names"], "tech_names", out="_t_doc"
-        )
-        facts = facts.join(tech_docs, "tech_names", "left")
+        # Lexemes of technology names on the small per-place side, before the join with contacts.
+        facts = facts.withColumn("_t_doc", lexemes("tech_names"))
         if unique_contact_ids:
-            # Lexemes of emails and title, regrouped by the (unique) contact.
-            people = lexemes_by_key(
-                people, ["id", "place_id", "emails", "title"], contact_text, out="_c_doc"
-            )
+            people = people.distinct().withColumn("_c_doc", lexemes(contact_text))
     joined = people.join(facts, "place_id", "inner")
     if not unique_contact_ids:
         joined = joined.groupBy("id", "emails", "title", *ENTITY_KEYS, "sfdc_id", "hubspot_id").agg(
@@ -124,14 +117,7 @@ def flat_search_table(
               if with_document else []),
         ).withColumn("tech_names", F.array_join("_tech", " "))
         if with_document:
-            pairs = joined.select("emails", "title").distinct()
-            c_docs = lexemes_by_key(pairs, ["emails", "title"], contact_text, out="_c_doc")
-            joined = joined.join(
-                c_docs,
-                joined["emails"].eqNullSafe(c_docs["emails"])
-                & joined["title"].eqNullSafe(c_docs["title"]),
-                "left",
-            ).drop(c_docs["emails"]).drop(c_docs["title"])
+            joined = joined.withColumn("_c_doc", lexemes(contact_text))
     cols = [
         F.col("id").alias("contact_id"),
         F.lower("emails").alias("emails"),

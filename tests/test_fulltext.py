@@ -112,3 +112,10 @@ def test_email_query_is_one_token(spark, folder, flat_rows):
     email = rows[0]["emails"]
     assert all(email in r["emails"] for r in rows)
     assert fulltext.query_lexemes(spark, email.split("@")[0]) != [email]
+
+
+def test_short_texts_get_documents_in_place(spark):
+    texts = [None, "", "the of", "Finances, finances n/a bob@x.example", "Ó'Darton Élus 12 3.4 running ran_x"]
+    found = fulltext.add_document(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    assert [(r["text"], sorted(r["document"])) for r in found.collect()] == [(t, brute_document(t)) for t in texts]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
