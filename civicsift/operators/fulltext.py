@@ -22,6 +22,8 @@ nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,8 @@ from civicsift.functions.porter2 import stem
 from civicsift.functions.tokenize import content_tokens, is_alpha
 from civicsift.session import stored
 
+HEAD = 4  # words of a search that a document must have before the two are compared
+
 # Ship the stemmer with the UDF itself, so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(porter2)
@@ -201,22 +205,50 @@ def postings_lookup(postings: DataFrame, flat: DataFrame, query: str) -> DataFra
     return flat.join(candidates, "contact_id", "left_semi").where(contains_all("document", q))
 
 
+def _candidates(sets: DataFrame, searches: DataFrame) -> DataFrame:
+    """Pairs of a search and a set of words that may have all of its ``lexemes``: also ``search_id`` and ``words``.
+
+    Both tables have the words with the rarest first in ``rare_first``.  A set follows the beginnings of
+    searches word by word, so it only meets searches whose HEAD rarest words it has.
+    """
+    heads = stored(searches.select("search_id", F.col("rare_first").alias("lexemes"), F.slice("rare_first", 1, HEAD).alias("head")), "heads")
+    reached = sets.select("words", "rare_first", F.lit(0).alias("at"), F.array().cast("array<string>").alias("head"))
+    pairs = []
+    for size in range(1, HEAD + 1):
+        known = heads.where(F.size("head") >= size).select(F.slice("head", 1, size).alias("head")).distinct()
+        steps = reached.select("*", F.posexplode("rare_first").alias("place", "word")).where("place >= at").select(
+            "words", "rare_first", (F.col("place") + 1).alias("at"), F.concat("head", F.array("word")).alias("head")
+        )
+        reached = stored(steps.join(known.hint("merge"), "head"), "reached-searches")
+        pairs.append(reached.join(heads.where(F.size("head") == size).hint("merge"), "head"))
+    return reduce(DataFrame.unionByName, pairs).select("search_id", "lexemes", "words")
+
+
 def match_searches(flat: DataFrame, searches: DataFrame) -> DataFrame:
     """Answer many full-text searches at once: distinct (search, contact_id).
 
-    ``searches`` has one text column ``search``.  A search is looked up by its
-    rarest lexeme, and the documents found there are checked for all others.
-    Searches with the same lexemes are looked up once; one without lexemes
-    matches nothing.
+    ``searches`` has one text column ``search``.  Documents are cut down to the words that any search has;
+    those then alike are looked up once, and so are searches with the same lexemes.  A search
+    without lexemes matches nothing.
     """
-    terms = stored(lexemes_by_key(searches.distinct(), ["search"], "search", out="lexemes"), "searches")
-    wanted = terms.select("lexemes").distinct().select("lexemes", F.explode("lexemes").alias("lexeme"))
-    words = flat.select("contact_id", "document", F.explode("document").alias("lexeme"))
-    frequency = words.groupBy("lexeme").agg(F.count("*").alias("n"))
-    rarest = wanted.join(frequency, "lexeme").groupBy("lexemes").agg(F.min(F.struct("n", "lexeme"))["lexeme"].alias("lexeme"))
-    found = (
-        words.join(rarest, "lexeme")
-        .where(F.size(F.array_except("lexemes", "document")) == 0)
-        .select("lexemes", "contact_id").distinct()
+    terms = stored(searches.distinct().select("search", lexemes("search").alias("lexemes")), "searches")
+    searched = terms.select(F.explode("lexemes").alias("lexeme")).distinct()
+    searched = stored(terms.select(F.explode("lexemes").alias("lexeme")).distinct(), "searched-words")
+    rows = flat.select("contact_id", "document", F.monotonically_increasing_id().alias("row"))
+    words = rows.select("contact_id", "row", F.explode("document").alias("lexeme")).join(searched, "lexeme")
+    documents = stored(
+        words.groupBy("row", "contact_id").agg(F.array_sort(F.collect_list("lexeme")).alias("words")).select("contact_id", "words"),
+        "searched-documents",
     )
-    return terms.join(found, "lexemes").select("search", "contact_id")
+    sets = stored(documents.select("words").distinct(), "searched-sets")
+    frequency = stored(sets.select(F.explode("words").alias("lexeme")).groupBy("lexeme").agg(F.count("*").alias("n")), "frequency")
+
+    def rare_first(table: DataFrame, key: str, column: str) -> DataFrame:
+        entries = table.select(key, F.explode(column).alias("lexeme")).join(frequency, "lexeme", "left")
+        return entries.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("n", "lexeme")))["lexeme"].alias("rare_first"))
+
+    numbered = stored(terms.select("lexemes").distinct().withColumn("search_id", F.monotonically_increasing_id()), "numbered-searches")
+    found = _candidates(rare_first(sets, "words", "words"), rare_first(numbered, "search_id", "lexemes"))
+    found = stored(found.where(F.size(F.array_except("lexemes", "words")) == 0).select("search_id", "words"), "found-sets")
+    matches = documents.join(found, "words").select("search_id", "contact_id").distinct()
+    return matches.join(terms.join(numbered, "lexemes"), "search_id").select("search", "contact_id")

@@ -119,3 +119,17 @@ def test_short_texts_get_documents_in_place(spark):
     found = fulltext.add_document(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
     assert [(r["text"], sorted(r["document"])) for r in found.collect()] == [(t, brute_document(t)) for t in texts]
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_searches_with_common_words_meet_few_documents(spark):
+    """Each of the made-up searches has words of its own; the eight that all share don't bring them together."""
+    shared = [f"s{i}" for i in range(8)]
+    rows = [(i, [f"a{i % 6}", f"b{i // 6}", *shared]) for i in range(36)]
+    sets = spark.createDataFrame([(words, words) for _, words in rows], "words array<string>, rare_first array<string>")
+    searches = spark.createDataFrame(rows, "search_id bigint, rare_first array<string>")
+    assert fulltext._candidates(sets, searches).count() == 36
+
+    flat = spark.createDataFrame(rows, "contact_id bigint, document array<string>")
+    texts = spark.createDataFrame([(" ".join(words),) for _, words in rows] + [("a1 s3",), ("the",), ("a1 zz",)], "search string")
+    found = sorted(map(tuple, fulltext.match_searches(flat, texts).collect()))
+    assert found == sorted([(" ".join(words), i) for i, words in rows] + [("a1 s3", i) for i in range(1, 36, 6)])
