@@ -11,6 +11,8 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations
 
+import pytest
+
 from civicsift.operators import bundles, dependencies, names, nearest, ranking, summaries
 from tests.conftest import norm_rows
 
@@ -112,7 +114,9 @@ def test_nearest_accounts(spark):
     check_nearest(spark, places, [4, 7, 404])
 
 
-def test_column_dependencies(spark):
+@pytest.mark.parametrize("block_rows", [dependencies.BLOCK_ROWS, 50])
+def test_column_dependencies(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(dependencies, "BLOCK_ROWS", block_rows)  # with small blocks, frequent values are in several
     rng, rows = random.Random(9), []
     for i in range(400):
         a, b = rng.randrange(12), rng.choice([None, "x", "y", ""])
