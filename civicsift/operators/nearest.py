@@ -45,6 +45,10 @@ def nearest_accounts(entities: DataFrame, mapping: DataFrame, id_column: str, k:
     counts.  Rows without a valid latitude and longitude give no location.  Of accounts equally far away the
     smaller place_id comes first.
     """
+    def first(rows: DataFrame, *keys: str, n: int = k) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("distance_km", "account_place_id")
+        return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+
     located = stored(
         entities.where("lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 AND place_id IS NOT NULL")
         .select("place_id", (F.col("lat") + 0.0).alias("lat"), (F.col("long") + 0.0).alias("long")).distinct(),
@@ -70,12 +74,14 @@ def nearest_accounts(entities: DataFrame, mapping: DataFrame, id_column: str, k:
     )
     for axis in "xyz":
         around = around.select("*", F.explode(F.array(*[F.col(f"own.{axis}") + i for i in (-1, 0, 1)])).alias(axis))
-    near = around.select("lat", "long", F.struct("own.level", "x", "y", "z").alias("cell")).join(accounts, "cell").groupBy(
-        "lat", "long", "account_place_id").agg(F.min(_distance_km("lat", "long", "a_lat", "a_long")).alias("distance_km"))
-
-    def first(rows: DataFrame, *keys: str) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy("distance_km", "account_place_id")
-        return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    # Both sides are small, but their pairs are many, so they are given to all tasks.
+    n = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searched = around.select("lat", "long", F.struct("own.level", "x", "y", "z").alias("cell")).repartition(n, "cell")
+    near = searched.join(accounts.repartition(n, "cell").hint("merge"), "cell").select(
+        "lat", "long", "account_place_id", _distance_km("lat", "long", "a_lat", "a_long").alias("distance_km"))
+    # Each task first drops what can't be among the nearest, even if all that is nearer are other locations of a few accounts.
+    most = located.join(known, "place_id", "left_semi").groupBy("place_id").count().agg(F.max("count")).first()[0] or 1
+    near = first(near, "lat", "long", n=k * most).groupBy("lat", "long", "account_place_id").agg(F.min("distance_km").alias("distance_km"))
 
     joined = prospects.join(first(near, "lat", "long").drop("position"), ["lat", "long"])
     nearest = joined.groupBy("place_id", "account_place_id").agg(F.min("distance_km").alias("distance_km"))

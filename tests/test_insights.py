@@ -114,6 +114,11 @@ def test_nearest_accounts(spark):
     check_nearest(spark, places, [4, 7, 404])
 
 
+def test_nearest_accounts_beside_one_with_many_locations(spark):
+    places = [(1, 40.0, -90.0)] + [(2, 40.0 + i / 1000, -90.0) for i in range(1, 30)] + [(i, 41.0, -90.0 - i / 10) for i in range(3, 12)]
+    check_nearest(spark, places, list(range(2, 12)))
+
+
 @pytest.mark.parametrize("block_rows", [dependencies.BLOCK_ROWS, 50])
 def test_column_dependencies(spark, monkeypatch, block_rows):
     monkeypatch.setattr(dependencies, "BLOCK_ROWS", block_rows)  # with small blocks, frequent values are in several
