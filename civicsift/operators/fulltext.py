@@ -33,9 +33,10 @@ from pyspark.sql.functions import pandas_udf
 
 from civicsift.functions import porter2
 from civicsift.functions.porter2 import stem
-from civicsift.functions.tokenize import content_tokens, is_alpha
+from civicsift.functions.tokenize import STOP_WORDS, content_tokens, is_alpha, tokens
 from civicsift.session import stored
 
+_STOP = frozenset(STOP_WORDS)
 HEAD = 4  # words of a search that a document must have before the two are compared
 
 # Ship the stemmer with the UDF itself, so executors need not have this
@@ -105,10 +106,10 @@ def lexemes_by_key(
 
 @pandas_udf(T.StringType())
 def _stem_tokens(texts: pd.Series) -> pd.Series:
-    """Each text with its letters-only tokens stemmed; single spaces separate the tokens."""
-    found = {w for text in texts.unique() for w in text.split(" ")}
-    lexeme = {w: porter2.stem(w) if w.isalpha() else w for w in found}
-    return texts.map(lambda text: " ".join([lexeme[w] for w in text.split(" ")]))
+    """Each text with its letters-only tokens stemmed and without stop words; single spaces separate the tokens."""
+    words = " \n ".join(texts).split(" ")  # all texts of the batch in one list, as no token has a line break
+    lexeme = {w: "" if w in _STOP else porter2.stem(w) if w.isalpha() else w for w in set(words)}
+    return pd.Series(" ".join(map(lexeme.__getitem__, words)).split(" \n ") if len(texts) else [], dtype=object)
 
 
 def lexemes(text: str | Column) -> Column:
@@ -116,8 +117,8 @@ def lexemes(text: str | Column) -> Column:
 
     For texts of a few words.  A word is stemmed once for each batch of rows.
     """
-    tokens = F.array_join(content_tokens(F.col(text) if isinstance(text, str) else text), " ")
-    return F.array_sort(F.array_distinct(F.array_remove(F.split(_stem_tokens(tokens), " "), "")))
+    stemmed = _stem_tokens(F.array_join(tokens(text), " "))
+    return F.sort_array(F.array_distinct(F.array_remove(F.split(stemmed, " "), "")))
 
 
 def add_document(df: DataFrame, text: str, *, out: str = "document") -> DataFrame:

@@ -131,7 +131,7 @@ def flat_search_table(
         "hubspot_id",
     ]
     if with_document:
-        cols.append(F.array_sort(F.array_union("_c_doc", "_t_doc")).alias("document"))
+        cols.append(F.sort_array(F.array_union("_c_doc", "_t_doc")).alias("document"))
     return joined.select(*cols)
 
 
