@@ -26,7 +26,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -37,6 +37,7 @@ from civicsift.functions.tokenize import STOP_WORDS, content_tokens, is_alpha, t
 from civicsift.session import stored
 
 _STOP = frozenset(STOP_WORDS)
+POSTINGS_BLOCK = 200_000  # rows of the search table whose postings are sorted by one task
 HEAD = 4  # words of a search that a document must have before the two are compared
 
 # Ship the stemmer with the UDF itself, so executors need not have this
@@ -173,14 +174,17 @@ def build_postings(flat: DataFrame, *, num_partitions: int | None = None) -> Dat
 
     Range partitioning on ``(lexeme, contact_id)`` spreads a very common
     lexeme over several partitions, and the sorted layout lets a lookup skip
-    Parquet row groups by their lexeme statistics.
+    Parquet row groups by their lexeme statistics.  Repeated pairs are dropped
+    in sorted order, so they need no hash table.  ``flat`` is read more than once
+    and should be a stored table; larger tables get more partitions.
     """
     spark = flat.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), flat.count() // POSTINGS_BLOCK)
     pairs = flat.select(F.explode("document").alias("lexeme"), "contact_id")
+    same = Window.partitionBy("lexeme", "contact_id").orderBy("contact_id")
     return (
         pairs.repartitionByRange(n, "lexeme", "contact_id")
-        .dropDuplicates(["lexeme", "contact_id"])
+        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
         .sortWithinPartitions("lexeme", "contact_id")
     )
 

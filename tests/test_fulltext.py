@@ -133,3 +133,11 @@ def test_searches_with_common_words_meet_few_documents(spark):
     texts = spark.createDataFrame([(" ".join(words),) for _, words in rows] + [("a1 s3",), ("the",), ("a1 zz",)], "search string")
     found = sorted(map(tuple, fulltext.match_searches(flat, texts).collect()))
     assert found == sorted([(" ".join(words), i) for i, words in rows] + [("a1 s3", i) for i in range(1, 36, 6)])
+
+
+def test_postings_of_larger_tables_have_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(fulltext, "POSTINGS_BLOCK", 10)
+    flat = spark.range(400).selectExpr("id % 200 AS contact_id", "array('all', concat('w', id % 50)) AS document")
+    postings = fulltext.build_postings(flat)
+    assert postings.rdd.getNumPartitions() > 30
+    assert postings.count() == postings.distinct().count() == 400
