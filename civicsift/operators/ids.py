@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from civicsift.session import pin
 from civicsift.sources.tables import SRC_FILE, SRC_ROW
 
+# Marks an id column without repeats, also in tables that are stored and read back.
+UNIQUE = {"unique": True}
+
 RANK_BLOCK = 1_000_000  # rows of one group that share a join key while they are ranked
 
 # Files whose offsets are broadcast to every task; beyond this the offsets
@@ -39,6 +42,7 @@ def number_in_file_order(
     ``file_col`` and ``row_col`` give each row's source file and its position
     in that file (see :func:`civicsift.sources.read_extract` with
     ``with_order=True``); both are dropped from the result.
+    The new column is marked as :data:`UNIQUE`.
     """
     counts = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -47,11 +51,9 @@ def number_in_file_order(
     )
     if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    numbered = df.join(offsets, on=file_col, how="left").withColumn(
-        id_col, (F.col("_offset") + F.col(row_col) + F.lit(start)).cast("bigint")
-    )
+    number = (F.col("_offset") + F.col(row_col) + F.lit(start)).cast("bigint")
     rest = [c for c in df.columns if c not in (file_col, row_col, id_col)]
-    return numbered.select(id_col, *rest)
+    return df.join(offsets, on=file_col, how="left").select(number.alias(id_col, metadata=UNIQUE), *rest)
 
 
 def dense_index(

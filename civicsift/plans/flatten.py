@@ -20,8 +20,10 @@ joined once to the contacts, which are the large side.  Each joined row is
 already one output group when contact ids are unique, as they are when
 numbered by :func:`civicsift.operators.clean.clean_contacts`, so no grouping
 of the full table is needed; ``unique_contact_ids=False`` adds it for tables
-whose ids may repeat.  The full-text document is assembled from the lexemes
-of each contact's emails and title and those of its place's technologies.
+whose ids may repeat.  Contacts that bring their own ids are only freed of
+repeated rows first.  The full-text document is assembled from the lexemes
+of each contact's emails and title, worked out after the join so that they
+aren't shuffled, and those of its place's technologies.
 
 Wide contact table
 ------------------
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 
 from civicsift.operators.aggregates import tech_names_list
 from civicsift.operators.fulltext import lexemes
+from civicsift.operators.ids import UNIQUE
 from civicsift.operators.joins import contacts_entities_left_join
 
 ENTITY_KEYS = ["display_name", "pop_estimate_2022", "lat", "long"]
@@ -93,8 +96,13 @@ def flat_search_table(
     *,
     unique_contact_ids: bool = True,
     with_document: bool = True,
+    mark_gone: bool = False,
 ) -> DataFrame:
-    """Build the denormalised search table from the five cleaned tables."""
+    """Build the denormalised search table from the five cleaned tables.
+
+    With ``mark_gone``, for unique ids, a column ``gone`` is added, and contacts whose place has
+    no entity get a row of NULLs in which it is true.
+    """
     facts = place_facts(entities, techstacks, customera, customerb).withColumn(
         "tech_names", F.array_join("_tech", " ")
     )
@@ -107,17 +115,19 @@ def flat_search_table(
     if with_document:
         # Lexemes of technology names on the small per-place side, before the join with contacts.
         facts = facts.withColumn("_t_doc", lexemes("tech_names"))
-        if unique_contact_ids:
-            people = people.distinct().withColumn("_c_doc", lexemes(contact_text))
-    joined = people.join(facts, "place_id", "inner")
+        if unique_contact_ids and contacts.schema["id"].metadata != UNIQUE:
+            people = people.distinct()
+    if mark_gone:
+        facts = facts.withColumn("_known", F.lit(True))
+    joined = people.join(facts, "place_id", "left" if mark_gone else "inner")
     if not unique_contact_ids:
         joined = joined.groupBy("id", "emails", "title", *ENTITY_KEYS, "sfdc_id", "hubspot_id").agg(
             F.array_sort(F.flatten(F.collect_list("_tech"))).alias("_tech"),
             *([F.array_distinct(F.flatten(F.collect_list("_t_doc"))).alias("_t_doc")]
               if with_document else []),
         ).withColumn("tech_names", F.array_join("_tech", " "))
-        if with_document:
-            joined = joined.withColumn("_c_doc", lexemes(contact_text))
+    if with_document:
+        joined = joined.withColumn("_c_doc", lexemes(contact_text))
     cols = [
         F.col("id").alias("contact_id"),
         F.lower("emails").alias("emails"),
@@ -132,7 +142,10 @@ def flat_search_table(
     ]
     if with_document:
         cols.append(F.sort_array(F.array_union("_c_doc", "_t_doc")).alias("document"))
-    return joined.select(*cols)
+    if not mark_gone:
+        return joined.select(*cols)
+    flat = joined.select(*cols, F.col("_known").isNull().alias("gone"))
+    return flat.select("contact_id", *[F.when(~F.col("gone"), F.col(c)).alias(c) for c in flat.columns[1:-1]], "gone")
 
 
 def wide_contact_table(

@@ -252,3 +252,18 @@ def test_general_comparisons_and_null_safe_join(spark, folder):
     frame_style = joins.left_join_with_suffixes(left, right, "k", ("_x", "_y"), null_safe=True).collect()
     assert sorted((r["url_x"], r["url_y"]) for r in sql_style) == [("x", None), ("y", "q")]
     assert sorted((r["url_x"], r["url_y"]) for r in frame_style) == [("x", "p"), ("y", "q")]
+
+
+def test_contacts_numbered_here_are_not_searched_for_repeats(spark, folder, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    refresh.load_and_clean(spark, folder, store)
+    t = refresh.read_clean(store)
+    contacts, places = t.pop("contacts"), list(t.values())
+
+    def steps(people):
+        return flatten.flat_search_table(people, *places)._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+
+    own_ids = contacts.withColumn("id", F.col("id") + 0)
+    assert steps(own_ids) == steps(contacts) + 1
+    twice = flatten.flat_search_table(own_ids.unionByName(own_ids), *places)
+    assert ids(twice) == ids(flatten.flat_search_table(contacts, *places))
