@@ -267,3 +267,20 @@ def test_contacts_numbered_here_are_not_searched_for_repeats(spark, folder, tmp_
     assert steps(own_ids) == steps(contacts) + 1
     twice = flatten.flat_search_table(own_ids.unionByName(own_ids), *places)
     assert ids(twice) == ids(flatten.flat_search_table(contacts, *places))
+
+
+def test_entity_changes_alter_postings_only_of_contacts_new_to_the_table(spark, folder, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    refresh.full_refresh(spark, folder, store)
+    entities, before = store.read("entities"), store.current_path(refresh.POSTINGS)
+    refresh.incremental_flat_refresh(spark, store, entities.where("place_id = 1").withColumn("display_name", F.lit("New")))
+    assert store.current_path(refresh.POSTINGS) == before
+
+    moved = entities.where("place_id = 2").withColumn("place_id", F.lit(9).cast("bigint"))
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(refresh, "build_postings", None)
+        refresh.incremental_flat_refresh(spark, store, moved)
+    flat = refresh.incremental_flat_refresh(spark, store, moved)
+    assert 6 in ids(flat)
+    got, want = store.read(refresh.POSTINGS), fulltext.build_postings(flat)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
