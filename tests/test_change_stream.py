@@ -48,3 +48,10 @@ def test_table_follows_changes_in_any_order(spark, places, tmp_path, order, rest
     got = search_table(spark, root)
     assert got.columns == want.columns
     assert norm_rows(got.collect()) == norm_rows(want.collect()) and got.count() == 5
+
+
+def test_contacts_without_entity_are_marked_in_the_same_join(spark, places):
+    contacts = spark.createDataFrame(LAST[1:3], "id bigint, place_id bigint, emails string, title string")
+    rows = flat_search_table(contacts, *places.values(), mark_gone=True).collect()
+    assert {(r["contact_id"], r["gone"]) for r in rows} == {(3, False), (4, True)}
+    assert [r["emails"] for r in rows if r["gone"]] == [None]
